@@ -86,44 +86,22 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact linear-interpolation quantiles (position p*(n-1)) of ``value`` per ``by`` group.
 
-    NULL values are ignored. Values are first collapsed to distinct (value, count) pairs,
-    so repeated values cost nothing. Returns one row per group with one column per name
-    in ``probs``; a group with no values is absent.
+    Rows are first collapsed to distinct (value, count) pairs with a partial
+    aggregate, so repeated values and hot groups cost nothing; Spark's ``percentile``
+    then works on the weighted distinct values. Its buffer holds the distinct values
+    of one group, which bounds memory by the column's cardinality, not the row count.
+    NULL and NaN are ignored; a group with no values is absent.
     """
     by = list(by)
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    ranked = running_totals(counts, [value], weight="_cnt", by=by)
-    aggs = []
-    for name, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("_total") - 1)
-        lo = F.floor(pos)
-        hi = F.ceil(pos)
-        hit_lo = (F.col("_before") <= lo) & (lo < F.col("_through"))
-        hit_hi = (F.col("_before") <= hi) & (hi < F.col("_through"))
-        aggs += [
-            F.max(F.when(hit_lo, F.col(value))).alias(f"_{name}_lo"),
-            F.max(F.when(hit_hi, F.col(value))).alias(f"_{name}_hi"),
-            F.max(pos - lo).alias(f"_{name}_frac"),
-        ]
-    # only rows that hold a wanted order statistic matter; filter before grouping
-    wanted = None
-    for p in probs.values():
-        pos = F.lit(float(p)) * (F.col("_total") - 1)
-        for r in (F.floor(pos), F.ceil(pos)):
-            cond = (F.col("_before") <= r) & (r < F.col("_through"))
-            wanted = cond if wanted is None else (wanted | cond)
-    grouped = ranked.where(wanted).groupBy(*by).agg(*aggs)
-    out = grouped.select(
-        *by,
-        *[
-            (
-                F.col(f"_{n}_lo").cast("double")
-                + (F.col(f"_{n}_hi").cast("double") - F.col(f"_{n}_lo").cast("double")) * F.col(f"_{n}_frac")
-            ).alias(n)
-            for n in probs
-        ],
+    names = list(probs)
+    v = F.col(value).cast("double")
+    counts = df.where(F.col(value).isNotNull() & ~F.isnan(v)).groupBy(*by, v.alias("_v")).agg(
+        F.count(F.lit(1)).alias("_cnt")
+    )
+    qs = counts.groupBy(*by).agg(
+        F.percentile("_v", F.array(*[F.lit(float(probs[n])) for n in names]), F.col("_cnt")).alias("_q")
     )
-    return out
+    return qs.select(*by, *[F.col("_q")[k].alias(n) for k, n in enumerate(names)])
 
 
 def quantile_bin(value: Column, edges: Sequence[Column]) -> Column:
@@ -145,3 +123,22 @@ def rank_bin(rank: Column, n: Column, q: int) -> Column:
     top = num + den - 1
     ceil_div = F.when(den <= 0, F.lit(1)).otherwise(((top - F.pmod(top, den)) / den).cast("long"))
     return F.greatest(F.lit(1), ceil_div).cast("int")
+
+
+def column_quantiles(df: DataFrame, cols: Sequence[str], probs: Mapping[str, float]) -> DataFrame:
+    """One-row table of exact quantiles for several columns, computed in one job.
+
+    Column ``<name>_<col>`` holds quantile ``name`` of ``col`` (NULL when the column
+    has no values). NULL and NaN values are ignored.
+    """
+    long = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_v")) for c in cols])
+        ).alias("_kv")
+    ).select("_kv._col", "_kv._v").where(F.col("_v").isNotNull() & ~F.isnan("_v"))
+    qs = exact_quantiles(long, "_v", probs, by=["_col"])
+    one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
+    wide = qs.agg(
+        *[F.max(F.when(F.col("_col") == c, F.col(n))).alias(f"{n}_{c}") for c in cols for n in probs]
+    )
+    return one.join(wide, how="left").drop("_one")

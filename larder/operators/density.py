@@ -116,6 +116,8 @@ def dbscan_from_pairs(pos: DataFrame, member: DataFrame, pairs: DataFrame, key:
     Clusters are numbered 0, 1, ... by their smallest member key; noise is -1.
     Returns (key, label, is_core).
     """
+    checkpoint_root(pairs.sparkSession)
+    pairs = pairs.checkpoint()
     counts = pairs.groupBy("a").agg(F.sum("b_weight").alias("_nb"))
     core = counts.where(F.col("_nb") >= min_samples).select(F.col("a").alias("id"))
     core_pairs = (

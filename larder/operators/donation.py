@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.places import area_borough, canonical_borough, category_set, schedule_columns, strip_ws
-from larder.functions.ranking import exact_quantiles, running_totals
+from larder.functions.ranking import column_quantiles, exact_quantiles, running_totals
 from larder.sources.pos import parse_decimal
 from larder.sources.tables import require_columns
 
@@ -72,36 +72,32 @@ def with_area_borough(areas: DataFrame) -> DataFrame:
 
 
 def median_fill(df: DataFrame, cols: list[str], default: float = 0.0) -> DataFrame:
-    """NULLs take the column median; a column without values takes ``default``."""
-    # a column without values yields no quantile row; keep one row regardless
-    one = df.sparkSession.range(1).select(F.lit(1).alias("_one"))
-    for c in cols:
-        m = exact_quantiles(df.select(F.col(c).cast("double").alias(c)), c, {f"_m_{c}": 0.5})
-        one = one.join(m, how="left")
-    filled = df.crossJoin(F.broadcast(one))
+    """NULLs take the column median; a column without values takes ``default``.
+
+    All medians come from one job over the unpivoted (column, value) table.
+    """
+    meds = column_quantiles(df, cols, {"_m": 0.5})
+    filled = df.crossJoin(F.broadcast(meds))
     return filled.withColumns(
         {c: F.coalesce(F.col(c).cast("double"), F.col(f"_m_{c}"), F.lit(default)) for c in cols}
-    ).drop("_one", *[f"_m_{c}" for c in cols])
-
-
-def scaled_component(df: DataFrame, col: str, name: str) -> DataFrame:
-    """Add ``name`` = min-max scaled ``col`` with NULLs at the scaled median, and
-    ``name``_ok = whether the column varies (a constant or empty column contributes 0)."""
-    stats = df.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    med = exact_quantiles(df, col, {"_med": 0.5})
-    one = stats.join(med, how="left")
-    joined = df.crossJoin(F.broadcast(one))
-    ok = F.col("_hi") > F.col("_lo")
-
-    def scale(v):
-        return (v - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
-
-    return joined.withColumns(
-        {
-            name: F.when(ok, F.coalesce(scale(F.col(col)), scale(F.col("_med")))),
-            f"{name}_ok": F.coalesce(ok, F.lit(False)),
-        }
-    ).drop("_lo", "_hi", "_med")
+    ).drop(*[f"_m_{c}" for c in cols])
+
+
+def scaled_components(df: DataFrame, parts: dict[str, str]) -> DataFrame:
+    """For each ``name: col`` add ``name`` = min-max scaled ``col`` with NULLs at the scaled
+    median, and ``name``_ok = whether the column varies (a constant or empty column
+    contributes 0). Minimum, maximum and median of every column come from one job."""
+    cols = list(dict.fromkeys(parts.values()))
+    meds = column_quantiles(df, cols, {"_med": 0.5})
+    ranges = df.agg(*[F.min(c).alias(f"_lo_{c}") for c in cols], *[F.max(c).alias(f"_hi_{c}") for c in cols])
+    joined = df.crossJoin(F.broadcast(ranges.crossJoin(meds)))
+    new = {}
+    for name, c in parts.items():
+        lo, hi, med = F.col(f"_lo_{c}"), F.col(f"_hi_{c}"), F.col(f"_med_{c}")
+        ok = hi > lo
+        new[name] = F.when(ok, F.coalesce((F.col(c) - lo) / (hi - lo), (med - lo) / (hi - lo)))
+        new[f"{name}_ok"] = F.coalesce(ok, F.lit(False))
+    return joined.withColumns(new).drop(*[f"_{k}_{c}" for c in cols for k in ("lo", "hi", "med")])
 
 
 def donation_priority(areas: DataFrame) -> DataFrame:
@@ -112,9 +108,7 @@ def donation_priority(areas: DataFrame) -> DataFrame:
     """
     need_col = "priority_score" if "priority_score" in areas.columns else "need_score"
     df = areas.withColumn("need", F.col(need_col).cast("double"))
-    df = scaled_component(df, "need", "_need")
-    df = scaled_component(df, "service_score", "_svc")
-    df = scaled_component(df, "us_loss_pct", "_loss")
+    df = scaled_components(df, {"_need": "need", "_svc": "service_score", "_loss": "us_loss_pct"})
     any_ok = F.col("_need_ok") | F.col("_svc_ok") | F.col("_loss_ok")
     score = (
         F.when(F.col("_need_ok"), 0.5 * F.col("_need")).otherwise(0.0)
@@ -134,14 +128,12 @@ def borough_need(scored: DataFrame) -> DataFrame:
 
 def coverage_gap(areas: DataFrame) -> DataFrame:
     """Areas with service below its median and priority above its median (both strict)."""
-    meds = exact_quantiles(areas, "service_score", {"_ms": 0.5}).crossJoin(
-        exact_quantiles(areas, "priority_score", {"_mp": 0.5})
-    )
+    meds = column_quantiles(areas, ["service_score", "priority_score"], {"_m": 0.5})
     return (
         areas.crossJoin(F.broadcast(meds))
         .where(
-            (F.col("service_score") < F.col("_ms"))
-            & (F.col("priority_score") > F.col("_mp"))
+            (F.col("service_score") < F.col("_m_service_score"))
+            & (F.col("priority_score") > F.col("_m_priority_score"))
             & F.col("nta").isNotNull()
             & F.col("nta_name").isNotNull()
             & F.col("latitude").isNotNull()
@@ -183,12 +175,12 @@ def org_ingest(orgs: DataFrame) -> DataFrame:
 def org_priority(orgs: DataFrame, need: DataFrame) -> DataFrame:
     """0.7 * borough need + 0.3 * scaled capacity, median-filled, ranked within borough."""
     joined = orgs.join(F.broadcast(need.select("boro", "boro_need")), "boro", "left")
-    med = exact_quantiles(joined, "boro_need", {"_mn": 0.5})
-    joined = joined.crossJoin(F.broadcast(joined.sparkSession.range(1).join(med, how="left").drop("id")))
-    joined = scaled_component(joined, "capacity_daily", "_cap")
-    need_part = F.coalesce(F.col("boro_need"), F.col("_mn"))
+    joined = scaled_components(joined, {"_cap": "capacity_daily"})
+    meds = column_quantiles(joined, ["boro_need"], {"_mn": 0.5})
+    joined = joined.crossJoin(F.broadcast(meds))
+    need_part = F.coalesce(F.col("boro_need"), F.col("_mn_boro_need"))
     score = F.coalesce(0.7 * need_part, F.lit(0.0)) + F.when(F.col("_cap_ok"), 0.3 * F.col("_cap")).otherwise(0.0)
-    scored = joined.withColumn("org_priority", score).drop("_mn", "_cap", "_cap_ok")
+    scored = joined.withColumn("org_priority", score).drop("_mn_boro_need", "_cap", "_cap_ok")
     content = [c for c in orgs.columns if c != "category_set"]
     ranked = running_totals(
         scored, [F.desc("org_priority"), *[F.asc_nulls_first(c) for c in content]], by=["boro"]

@@ -43,7 +43,12 @@ def running_sums(
         .withColumn("_range", F.spark_partition_id())
     )
     inner = Window.partitionBy("_range", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranged = ranged.withColumns({f"_local_{n}": F.sum(f"_w_{n}").over(inner) for n in names})
+    # materialise once: the range ids come from the physical partitioning, so every
+    # later branch must read the same rows rather than recompute (and re-coalesce) them
+    from larder.session import checkpoint_root
+
+    checkpoint_root(spark)
+    ranged = ranged.withColumns({f"_local_{n}": F.sum(f"_w_{n}").over(inner) for n in names}).checkpoint()
     totals = ranged.groupBy(*by, "_range").agg(*[F.sum(f"_w_{n}").alias(f"_rt_{n}") for n in names])
     across = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)

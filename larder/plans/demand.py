@@ -316,3 +316,62 @@ def stock_plan(spark: SparkSession, root: str) -> DataFrame:
 
 def markdown_choice(spark: SparkSession, root: str) -> DataFrame:
     return pr.markdown_choice(standin_forecast(spark, root))
+
+
+def model_rows(spark: SparkSession, root: str):
+    from larder.operators import models
+
+    from larder.session import checkpoint_root
+
+    checkpoint_root(spark)
+    daily = daily_table(spark, root).checkpoint()
+    return daily, models.training_rows(daily)
+
+
+def demand_model_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Two boosted ensembles and a forest compared on the 29-day holdout; first lowest MAE chosen."""
+    from larder.operators import models
+
+    _, rows = model_rows(spark, root)
+    table, _, _ = models.compare_models(rows)
+    return table
+
+
+def demand_model_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Twelve random settings per model family, ranked by holdout MAE."""
+    from larder.operators import models
+
+    _, rows = model_rows(spark, root)
+    return models.sweep(rows)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Recursive seven-day forecast per category with the chosen model."""
+    from larder.operators import models
+
+    daily, rows = model_rows(spark, root)
+    _, _, model = models.compare_models(rows)
+    return models.recursive_forecast(model, daily)
+
+
+def pos_demand_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Whole demand job: forecast, blended elasticity, safety stock from the chosen model's
+    holdout errors, stock and waste projection and the markdown plan per category-day."""
+    from larder.operators import models
+
+    daily, rows = model_rows(spark, root)
+    _, _, model = models.compare_models(rows)
+    valid = model.transform(rows.where(F.col("split") == "validation")).select(
+        F.col("label").alias("y"), F.col("prediction").alias("yhat")
+    )
+    ss = pr.safety_stock(valid).select("safety_stock")
+    forecast = models.recursive_forecast(model, daily)
+    el = blended(spark, root, daily).select("item_category", "price_elasticity")
+    base = forecast.join(el, "item_category", "left").crossJoin(F.broadcast(ss))
+    plan = pr.stock_plan(base)
+    choice = pr.markdown_choice(base)
+    return plan.join(choice.drop("expected_waste"), ["forecast_date", "item_category"]).select(
+        "forecast_date", "item_category", "predicted_qty", "avg_price", "price_elasticity",
+        "expected_demand_post_discounts", "recommended_stock", "expected_waste",
+        "opt_discount_schedule", "expected_revenue",
+    )

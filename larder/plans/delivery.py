@@ -285,3 +285,56 @@ def delivery_feature_table(spark: SparkSession, root: str) -> DataFrame:
             "distance_km",
         )
     )
+
+
+DELIVERY_FEATURES = [
+    "cost_of_the_order", "food_preparation_time", "is_weekend", "avg_road_length", "is_popular_cuisine",
+    "chain_flag", "distance_km", "rating_given_flag", "high_cost_flag",
+]
+
+
+def delivery_model_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Feature-table orders with a delivery time, split 80/20, features filled with the training mean."""
+    from larder.session import checkpoint_root
+
+    checkpoint_root(spark)
+    feats = delivery_feature_table(spark, root).where(F.col("delivery_time").isNotNull())
+    feats = feats.withColumn("chain_flag", F.lit(0.0)).join(dl.holdout_split(feats), "order_id")
+    for c in DELIVERY_FEATURES:
+        feats = feats.withColumn(c, F.col(c).cast("double"))
+    means = feats.where(F.col("split") == "train").agg(*[F.avg(c).alias(f"_mu_{c}") for c in DELIVERY_FEATURES])
+    filled = feats.crossJoin(F.broadcast(means)).withColumns(
+        {c: F.coalesce(F.col(c), F.col(f"_mu_{c}"), F.lit(0.0)) for c in DELIVERY_FEATURES}
+    )
+    return filled.select("order_id", "split", F.col("delivery_time").alias("label"), *DELIVERY_FEATURES).checkpoint()
+
+
+def delivery_time_models(spark: SparkSession, root: str) -> DataFrame:
+    """Train-mean baseline, a forest and two boosted models on the 80/20 split; regression
+    metrics per model and split, and on-time classification metrics on the test rows."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+
+    rows = delivery_model_rows(spark, root)
+    data = VectorAssembler(inputCols=DELIVERY_FEATURES, outputCol="features").transform(rows)
+    train = data.where(F.col("split") == "train")
+    learners = {
+        "random_forest": RandomForestRegressor(numTrees=100, maxDepth=10, seed=42, labelCol="label"),
+        "gbt_shallow": GBTRegressor(maxDepth=4, stepSize=0.1, maxIter=40, seed=42, labelCol="label"),
+        "gbt_deep": GBTRegressor(maxDepth=6, stepSize=0.05, maxIter=40, seed=42, labelCol="label"),
+    }
+    mean = train.agg(F.avg("label").alias("prediction"))
+    preds = data.crossJoin(F.broadcast(mean)).select("order_id", "split", "label", "prediction", F.lit("mean_baseline").alias("model"))
+    for name, learner in learners.items():
+        fitted = learner.fit(train)
+        preds = preds.unionByName(
+            fitted.transform(data).select("order_id", "split", "label", "prediction", F.lit(name).alias("model"))
+        )
+    preds = preds.select("model", "split", F.col("label").alias("y"), F.col("prediction").alias("yhat")).checkpoint()
+    reg = ev.regression_metrics(preds, by=["model", "split"]).select("model", "split", "mae", "rmse", "r2")
+    test = preds.where(F.col("split") == "test")
+    cls = ev.confusion_metrics(test).join(ev.roc_pr(test), "model").withColumn("split", F.lit("test"))
+    return reg.join(cls, ["model", "split"], "left").select(
+        "model", "split", "mae", "rmse", "r2", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1",
+        "roc_auc", "average_precision",
+    )

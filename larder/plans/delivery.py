@@ -338,3 +338,50 @@ def delivery_time_models(spark: SparkSession, root: str) -> DataFrame:
         "model", "split", "mae", "rmse", "r2", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1",
         "roc_auc", "average_precision",
     )
+
+
+def stacked_model(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """Ridge regression (penalty 1) on scaled out-of-fold base-model predictions plus the
+    raw features, predicting delivery minutes for each test order.
+
+    Folds are a hash of the order id, so they are repeatable and need no sort.
+    """
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+    from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+
+    rows = delivery_model_rows(spark, root)
+    data = VectorAssembler(inputCols=DELIVERY_FEATURES, outputCol="features").transform(rows)
+    data = data.withColumn("_fold", F.pmod(F.xxhash64(F.lit(7), F.col("order_id")), F.lit(folds)))
+    train = data.where(F.col("split") == "train")
+    test = data.where(F.col("split") == "test")
+
+    def learners():
+        return {
+            "rf": RandomForestRegressor(numTrees=100, maxDepth=10, seed=42, labelCol="label"),
+            "gbt_a": GBTRegressor(maxDepth=4, stepSize=0.1, maxIter=40, seed=42, labelCol="label"),
+            "gbt_b": GBTRegressor(maxDepth=6, stepSize=0.05, maxIter=40, seed=42, labelCol="label"),
+        }
+
+    oof = None
+    for k in range(folds):
+        fit_part, hold = train.where(F.col("_fold") != k), train.where(F.col("_fold") == k)
+        part = hold.select("order_id")
+        for name, learner in learners().items():
+            p = learner.fit(fit_part).transform(hold).select("order_id", F.col("prediction").alias(f"p_{name}"))
+            part = part.join(p, "order_id")
+        oof = part if oof is None else oof.unionByName(part)
+    oof = oof.checkpoint()
+    test_preds = test.select("order_id")
+    for name, learner in learners().items():
+        p = learner.fit(train).transform(test).select("order_id", F.col("prediction").alias(f"p_{name}"))
+        test_preds = test_preds.join(p, "order_id")
+    names = [f"p_{n}" for n in learners()]
+    stack_train = train.join(oof, "order_id")
+    stack_test = test.join(test_preds, "order_id")
+    assemble = VectorAssembler(inputCols=names + DELIVERY_FEATURES, outputCol="_raw")
+    scaler = StandardScaler(inputCol="_raw", outputCol="_stack", withMean=True, withStd=True).fit(assemble.transform(stack_train))
+    ridge = LinearRegression(featuresCol="_stack", labelCol="label", regParam=1.0 / max(stack_train.count(), 1), elasticNetParam=0.0,
+                             standardization=False)
+    model = ridge.fit(scaler.transform(assemble.transform(stack_train)))
+    out = model.transform(scaler.transform(assemble.transform(stack_test)))
+    return out.select("order_id", F.col("prediction").alias("prediction"))

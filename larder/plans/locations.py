@@ -82,3 +82,40 @@ def cluster_quality(spark: SparkSession, root: str) -> DataFrame:
     pts = points(spark, root)
     labels = density.dbscan_euclidean(pts, "osm_id", COORDS, 0.02, 10).select("osm_id", "label")
     return cl.cluster_quality(pts.join(labels, "osm_id"), "osm_id", COORDS)
+
+
+def cluster_stability(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Mean adjusted Rand index of neighbourhood k-means over pairs of 80% subsamples."""
+    from larder.plans.neighbourhoods import area_feature_matrix
+
+    feats = area_feature_matrix(spark, root)
+    cols = [c for c in feats.columns if c != "nta"]
+    return cl.bootstrap_stability(feats, "nta", cols, k=k, runs=20, fraction=0.8, seed=42)
+
+
+def geo_cluster_compare(spark: SparkSession, root: str) -> DataFrame:
+    """Quality scores of six clusterings of the mapped locations, best silhouette first
+    (then lowest Davies-Bouldin); a method that fails yields a row with its error."""
+    pts = points(spark, root)
+    methods = {
+        "kmeans": lambda: location_kmeans(spark, root).select("osm_id", "label"),
+        "sampled_kmeans": lambda: sampled_kmeans(spark, root),
+        "hierarchical": lambda: hierarchical_clusters(spark, root),
+        "gaussian_mixture": lambda: gaussian_mixture(spark, root),
+        "dbscan": lambda: dbscan(spark, root).select("osm_id", "label"),
+        "reachability_cut": lambda: density_reachability(spark, root).select("osm_id", "label"),
+    }
+    rows = []
+    for name, make in methods.items():
+        try:
+            q = cl.cluster_quality(pts.join(make(), "osm_id"), "osm_id", COORDS).first()
+            rows.append((name, q["n_clusters"], q["n_noise"], q["silhouette"], q["davies_bouldin"],
+                         q["calinski_harabasz"], None))
+        except Exception as err:  # a failing method is reported, not fatal
+            rows.append((name, None, None, None, None, None, f"{type(err).__name__}: {err}"[:500]))
+    table = spark.createDataFrame(
+        rows,
+        "method string, n_clusters bigint, n_noise bigint, silhouette double, davies_bouldin double, "
+        "calinski_harabasz double, error string",
+    )
+    return table.orderBy(F.desc_nulls_last("silhouette"), F.asc_nulls_last("davies_bouldin"), "method")

@@ -119,3 +119,61 @@ def geo_cluster_compare(spark: SparkSession, root: str) -> DataFrame:
         "calinski_harabasz double, error string",
     )
     return table.orderBy(F.desc_nulls_last("silhouette"), F.asc_nulls_last("davies_bouldin"), "method")
+
+
+def _area_models(spark: SparkSession, root: str):
+    """Area k-means segments with their silhouette, and coverage-gap hotspot labels."""
+    from pyspark.ml.evaluation import ClusteringEvaluator
+
+    from larder.plans.neighbourhoods import area_feature_matrix, gap_hotspots
+
+    feats = area_feature_matrix(spark, root).checkpoint()
+    cols = [c for c in feats.columns if c != "nta"]
+    segments = cl.choose_k(feats, "nta", cols, ks=(3, 4, 5, 6), seed=42, restarts=20).checkpoint()
+    scored = VectorAssembler(inputCols=cols, outputCol="features").transform(feats.join(segments, "nta"))
+    n_seg = segments.select("label").distinct().count()
+    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="label").evaluate(scored) if n_seg > 1 else None
+    hot = gap_hotspots(spark, root).checkpoint()
+    n_hot = hot.where(F.col("label") >= 0).select("label").distinct().count()
+    return segments, silhouette, hot, n_hot
+
+
+def choose_area_model(silhouette, n_hot: int, has_kmeans: bool) -> str:
+    """k-means when its silhouette reaches 0.45, else gap hotspots when any cluster was
+    found, else k-means when it ran, else none."""
+    if has_kmeans and silhouette is not None and silhouette >= 0.45:
+        return "kmeans"
+    if n_hot >= 1:
+        return "gap_hotspots"
+    return "kmeans" if has_kmeans else "none"
+
+
+def cluster_choice(spark: SparkSession, root: str) -> DataFrame:
+    """The chosen area model with the statistics behind the choice."""
+    segments, silhouette, _, n_hot = _area_models(spark, root)
+    k = segments.select("k").first()
+    has_kmeans = k is not None
+    chosen = choose_area_model(silhouette, n_hot, has_kmeans)
+    return spark.createDataFrame(
+        [(chosen, k["k"] if has_kmeans else None, silhouette, n_hot)],
+        "chosen_model string, kmeans_k int, kmeans_silhouette double, gap_clusters bigint",
+    )
+
+
+def area_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid area: ids, scores, donation score, every model's label and the chosen one."""
+    from larder.plans.neighbourhoods import scored_areas
+
+    segments, silhouette, hot, n_hot = _area_models(spark, root)
+    chosen = choose_area_model(silhouette, n_hot, segments.select("k").first() is not None)
+    areas = scored_areas(spark, root).select(
+        "nta", "nta_name", "boro", "latitude", "longitude", "need_score", "service_score", "priority_score",
+        "donation_priority_score",
+    )
+    report = (
+        areas.join(segments.select("nta", F.col("label").alias("kmeans_label")), "nta", "left")
+        .join(hot.select("nta", F.col("label").alias("gap_label")), "nta", "left")
+        .withColumn("chosen_model", F.lit(chosen))
+    )
+    chosen_label = {"kmeans": F.col("kmeans_label"), "gap_hotspots": F.col("gap_label")}.get(chosen, F.lit(None))
+    return report.withColumn("chosen_label", chosen_label.cast("int"))

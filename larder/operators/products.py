@@ -235,3 +235,54 @@ def pca_projection(weights: DataFrame, item_rows: DataFrame, k: int = 2) -> Data
     return item_rows.select("code").join(proj, "code", "left").select(
         "code", *[(F.coalesce(F.col(f"_p{j}"), F.lit(0.0)) - offset[j]).alias(f"pc{j + 1}") for j in range(k)]
     )
+
+
+def embed_products(texts: DataFrame, encoder=None, dims: int = 64) -> DataFrame:
+    """A dense vector per item from its cleaned text.
+
+    ``encoder`` is a caller-supplied function from a pandas Series of texts to a list of
+    float vectors (for example a sentence encoder loaded once per worker); it runs in an
+    Arrow-batched pandas UDF. Without one, a hashed bag of words normalised to unit
+    length is used, which is deterministic but not semantic.
+    """
+    if encoder is None:
+        from pyspark.ml.feature import HashingTF, Normalizer
+        from pyspark.ml.functions import vector_to_array
+
+        words = texts.select("code", F.split("clean_text", " ").alias("_words"))
+        hashed = HashingTF(inputCol="_words", outputCol="_tf", numFeatures=dims).transform(words)
+        normed = Normalizer(inputCol="_tf", outputCol="_vec", p=2.0).transform(hashed)
+        return normed.select("code", vector_to_array("_vec", "float32").alias("embedding"))
+    from pyspark.sql.functions import pandas_udf
+    from pyspark.sql.types import ArrayType, FloatType
+
+    import pandas as pd
+
+    def encode(batch: pd.Series) -> pd.Series:
+        return pd.Series([list(map(float, v)) for v in encoder(batch)])
+
+    udf = pandas_udf(encode, ArrayType(FloatType()))
+    return texts.select("code", udf("clean_text").alias("embedding"))
+
+
+def embedding_cosine_pairs(embeddings: DataFrame) -> DataFrame:
+    """Cosine of ordered item pairs over their embeddings, joined on non-zero dimensions."""
+    long = embeddings.select("code", F.posexplode("embedding").alias("dim", "value")).where(F.col("value") != 0)
+    norms = long.groupBy("code").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("_norm"))
+    unit = long.join(norms, "code").select("code", "dim", (F.col("value") / F.col("_norm")).alias("w"))
+    a = unit.select(F.col("code").alias("src"), "dim", F.col("w").alias("_wa"))
+    b = unit.select(F.col("code").alias("dst"), "dim", F.col("w").alias("_wb"))
+    return (
+        a.join(b, "dim").where(F.col("src") != F.col("dst"))
+        .groupBy("src", "dst").agg(F.sum(F.col("_wa") * F.col("_wb")).alias("score"))
+    )
+
+
+def hybrid_pairs(tfidf_pairs: DataFrame, embedding_pairs: DataFrame) -> DataFrame:
+    """Mean of the TF-IDF and embedding cosines per pair (a missing score counts as 0),
+    averaged before any top-k is taken."""
+    t = tfidf_pairs.select("src", "dst", F.col("score").alias("_t"))
+    e = embedding_pairs.select("src", "dst", F.col("score").alias("_e"))
+    return t.join(e, ["src", "dst"], "full_outer").select(
+        "src", "dst", ((F.coalesce("_t", F.lit(0.0)) + F.coalesce("_e", F.lit(0.0))) / 2).alias("score")
+    ).where(F.col("score") > 0)

@@ -102,3 +102,15 @@ def top_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def pca_projection(spark: SparkSession, root: str) -> DataFrame:
     return prod.pca_projection(weights(spark, root), item_rows(spark, root))
+
+
+def embed_products(spark: SparkSession, root: str) -> DataFrame:
+    """A unit vector per New York product from its cleaned text (hashed bag of words by default)."""
+    return prod.embed_products(texts(spark, root))
+
+
+def hybrid_recommend(spark: SparkSession, root: str) -> DataFrame:
+    """Top five products by the mean of TF-IDF cosine and embedding cosine."""
+    t = texts(spark, root)
+    pairs = prod.hybrid_pairs(prod.cosine_pairs(prod.tfidf(t)), prod.embedding_cosine_pairs(prod.embed_products(t)))
+    return prod.similar_items(pairs, item_rows(spark, root))

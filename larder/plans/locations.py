@@ -177,3 +177,8 @@ def area_report(spark: SparkSession, root: str) -> DataFrame:
     )
     chosen_label = {"kmeans": F.col("kmeans_label"), "gap_hotspots": F.col("gap_label")}.get(chosen, F.lit(None))
     return report.withColumn("chosen_label", chosen_label.cast("int"))
+
+
+def mean_shift(spark: SparkSession, root: str, bandwidth: float = 0.02) -> DataFrame:
+    """Modes of location density by flat-kernel mean shift; each location labelled by its mode."""
+    return cl.mean_shift(points(spark, root), "osm_id", COORDS, bandwidth)

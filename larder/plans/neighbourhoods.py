@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.places import area_borough as area_borough_col
 from larder.functions.places import canonical_borough
-from larder.functions.ranking import running_totals
 from larder.operators import density
 from larder.operators import donation as don
 from larder.operators import profile
@@ -79,7 +78,7 @@ WHERE service_score < (SELECT median(service_score) FROM v) AND priority_score >
   AND nta IS NOT NULL AND nta_name IS NOT NULL
 """
 
-# DuckDB statement: outcome counts of schedule parsing need the parser; the histogram is plain SQL.
+# DuckDB statement: thirty equal-width bins of weekly open hours.
 OPEN_HOURS_HISTOGRAM_SQL = """
 WITH v AS (SELECT weekly_open_hours AS x FROM food_sites WHERE weekly_open_hours IS NOT NULL),
 b AS (SELECT CASE WHEN max(x) > min(x) THEN min(x) ELSE min(x) - 0.5 END AS lo,

@@ -5,13 +5,21 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "larder") -> SparkSession:
-    """A session with UTC time, AQE and no web UI, suitable for batch jobs and tests."""
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "larder", checkpoints: str | None = None
+) -> SparkSession:
+    """A session with UTC time, AQE and no web UI, suitable for batch jobs and tests.
+
+    ``checkpoints``: the shared folder for intermediate tables, where no setting names one.
+    """
+    builder = SparkSession.builder
+    if checkpoints:
+        builder = builder.config("spark.checkpoint.dir", checkpoints)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -27,22 +35,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (spark.checkpoint.dir).
+    """The shared folder for checkpoints and intermediate tables.
 
-    Jobs that iterate cut their lineage with ``DataFrame.checkpoint()``, which needs
-    a folder every executor can reach. A cluster names it in ``spark.checkpoint.dir``;
-    only when that setting is absent (local runs and tests) is a private folder under
-    the system temporary directory used.
+    A folder set with ``SparkContext.setCheckpointDir`` wins; otherwise the setting
+    ``spark.checkpoint.dir`` names it. Executors, which can be lost, must all reach it, so
+    there is no machine-local default: without either setting this raises a RuntimeError.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        base = os.environ.get("TMPDIR", "/tmp")
-        conf = os.path.join(base, f"larder-checkpoint-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", conf)
-    spark.sparkContext.setCheckpointDir(conf)
-    return conf
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError(
+            "This job keeps intermediate tables: set spark.checkpoint.dir, or call "
+            "SparkContext.setCheckpointDir, with a folder that the driver and all executors share."
+        )
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir() or folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -51,6 +61,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written to a fresh folder under the checkpoint root and read back.
+
+    The table outlives lost executors, cuts the lineage and tells the planner its size.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

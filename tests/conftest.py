@@ -8,10 +8,11 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     from larder.session import build_session
 
-    session = build_session("local[4]", shuffle_partitions=4, app="larder-tests")
+    folder = str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session("local[4]", shuffle_partitions=4, app="larder-tests", checkpoints=folder)
     yield session
     session.stop()
 

@@ -1,8 +1,7 @@
 """Packs tokenised documents into training sequences of a fixed length, with little room left.
 
 The plan is made on the driver from one number per length (how many pieces have it), so its
-size depends on the sequence length alone. Lengths above an eighth of a sequence are put in
-groups of equal cardinality and rounded up to the longest of their group. For these few sizes
+size depends on the sequence length alone. The large lengths are put in groups of equal cardinality and rounded up to the longest of their group. For these few sizes
 a linear program finds how often to use each way of filling a sequence (by column generation).
 The actual pieces then take the places of the rounded ones, and the rest, mostly short pieces,
 go where they fit best, longest first. Spark numbers the pieces of each length and looks each
@@ -113,18 +112,24 @@ class _Plan:
             self.leave(first, there, free)
 
 
-def plan(counts: dict[int, int], capacity: int, groups: int = 40) -> np.ndarray:
+def plan(counts: dict[int, int], capacity: int, groups: int = 80) -> np.ndarray:
     """Where pieces go: rows of length, first rank, first sequence and offset.
 
     The piece of that length and rank first + i stands in sequence first + i, up to the next
-    row of the same length.
+    row of the same length. Which lengths count as large is tried in three ways; the plan with
+    the fewest sequences is returned.
     """
+    made = min((_grouped(counts, capacity, groups, share) for share in (2, 3, 4)), key=lambda m: m.sequences)
+    return np.array(sorted(made.places), dtype=np.int64).reshape(-1, 4)
+
+
+def _grouped(counts: dict[int, int], capacity: int, groups: int, share: int) -> _Plan:
     made = _Plan(capacity)
     left = {length: n for length, n in counts.items() if n}
     if capacity in left:
         n = left.pop(capacity)
         made.put(capacity, made.open(n), n, capacity)
-    large = sorted((length for length in left if length > capacity // 8), reverse=True)
+    large = sorted((length for length in left if length > capacity // share), reverse=True)
     if large:
         each = -(-sum(left[length] for length in large) // groups)
         members: list[list[int]] = []
@@ -158,7 +163,7 @@ def plan(counts: dict[int, int], capacity: int, groups: int = 40) -> np.ndarray:
                 made.leave(*run)
     for length in sorted(left, reverse=True):
         made.fit_best(length, left[length])
-    return np.array(sorted(made.places), dtype=np.int64).reshape(-1, 4)
+    return made
 
 
 def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None = None, with_ids: bool = False) -> DataFrame:
@@ -191,7 +196,7 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None =
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, kinds)
 
 
-def pack(pieces: DataFrame, capacity: int = 2048, groups: int = 40) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = 2048, groups: int = 80) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity``.
 
     ``pieces`` is read several times, so pass a stored table. Equal lengths are told apart by

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import disclosure, exact_copies, language, licences, packing, sharding, similar_texts
+from larder.llm import disclosure, exact_copies, language, licences, packing, repeats, sharding, similar_texts
 from larder.sources.tables import read_table
 
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
@@ -31,6 +31,11 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(F.regexp_extract("path", "[^/]*$", 0).cast("long").alias("doc_id"), "licence", "similarity", "origin")
 
 
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document less the passages of 50 bytes or more that an earlier one has."""
+    return repeats.without_repeats(documents(spark, folder))
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles."""
     return similar_texts.similar_groups(documents(spark, folder), words=4, percent=85)

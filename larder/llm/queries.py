@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import disclosure, exact_copies, language, licences, packing, repeats, sharding, similar_texts
+from larder.llm import decontamination, disclosure, exact_copies, language, licences, packing, repeats, sharding, similar_texts
 from larder.sources.tables import read_table
 
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
@@ -24,6 +24,11 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(documents(spark, folder), SHARDS).select("doc_id", "slot", "shard")
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the ``benchmark`` table."""
+    return decontamination.leaks(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's licence, with its source as its folder: doc_id, licence, similarity, origin."""
     path = F.concat_ws("/", "source", F.col("doc_id").cast("string"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, disclosure, exact_copies, language, licences, packing, repeats, sharding, similar_texts
+from larder.llm import decontamination, disclosure, exact_copies, language, licences, packing, repeats, scoring, sharding, similar_texts
 from larder.sources.tables import read_table
 
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
@@ -29,6 +29,14 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.leaks(documents(spark, folder), read_table(spark, folder, "benchmark"))
 
 
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability under models that four fifths of the documents train."""
+    docs = documents(spark, folder)
+    held_out = language.held_out(F.col("doc_id"), 5, 1)
+    found = scoring.text_scores(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's licence, with its source as its folder: doc_id, licence, similarity, origin."""
     path = F.concat_ws("/", "source", F.col("doc_id").cast("string"))

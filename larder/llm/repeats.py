@@ -1,7 +1,7 @@
 """Finds passages that repeat anywhere in a corpus, byte by byte, and removes all but the first.
 
 Sorting the suffixes of all texts would take many times their size. So each string of ``length``
-bytes first names an anchor: of the 16-byte strings in it, the one with the smallest hash. Equal
+bytes first names an anchor: of the 24-byte strings in it, the one with the smallest hash. Equal
 strings have equal anchors, and neighbouring strings mostly share one, so a text has few. Only
 where an anchor occurs in several documents do the bytes around it travel, once per anchor.
 
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from larder.llm.texts import blocks, raw_texts, record_batch
 from larder.session import ship_package, stored
 
-GRAM = 16
+GRAM = 24
 _PLACE = np.uint64((1 << 28) - 1)
 SORTED_TOGETHER = 20_000
 
@@ -42,6 +42,9 @@ def _anchors(joined: np.ndarray, starts: np.ndarray, length: int):
     hashes = eight[:n] * np.uint64(0x9E3779B97F4A7C15)
     hashes ^= hashes >> np.uint64(29)
     hashes += eight[8 : 8 + n]
+    hashes *= np.uint64(0xD6E8FEB86659FD93)
+    hashes ^= hashes >> np.uint64(31)
+    hashes += eight[16 : 16 + n]
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0x94D049BB133111EB)
@@ -246,4 +249,8 @@ def without_repeats(docs: DataFrame, length: int = 50, with_text: bool = False)
                 yield record_batch(schema, *zip(*rows))
 
     kinds = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "start", "size").mapInArrow(remove, kinds)
+    # read as in repeated_passages, so that Spark deals the texts out only once for both
+    named = texts.where("doc_id is not null").join(spans, "doc_id", "left").select("doc_id", "text", "start", "size")
+    none = F.lit(None).cast("array<long>")
+    unnamed = texts.where("doc_id is null").select("doc_id", "text", none.alias("start"), none.alias("size"))
+    return named.unionByName(unnamed).mapInArrow(remove, kinds)

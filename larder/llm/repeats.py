@@ -2,8 +2,9 @@
 
 Sorting the suffixes of all texts would take many times their size. So each string of ``length``
 bytes first names an anchor: of the 24-byte strings in it, the one with the smallest hash. Equal
-strings have equal anchors, and neighbouring strings mostly share one, so a text has few. Only
-where an anchor occurs in several documents do the bytes around it travel, once per anchor.
+strings have equal anchors, and neighbouring strings mostly share one, so a text has few. Where all the
+strings of an anchor stand in an earlier document too, a hash of them settles that. Only where
+anchors are equal and what surrounds them differs, as at the ends of a passage, do the bytes travel.
 
 There they form an enhanced suffix array: suffixes sorted by their first ``length`` bytes, with
 the common prefix of neighbours. Runs of neighbours that share that many bytes are the nodes of
@@ -18,10 +19,11 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.texts import blocks, raw_texts, record_batch
+from larder.llm.texts import blocks, range_hashes, raw_texts, record_batch
 from larder.session import ship_package, stored
 
 GRAM = 24
@@ -67,67 +69,99 @@ def _anchors(joined: np.ndarray, starts: np.ndarray, length: int):
 
 
 def _shared_anchors(texts: DataFrame, length: int) -> DataFrame:
-    """doc_id and at: the anchors that occur in more than one document."""
+    """The anchors that occur in more than one document: doc_id, at and first_doc_id.
+
+    The last is the smallest doc_id where all strings of the anchor are the same, or null where
+    the bytes around it have to be compared with those around equal anchors.
+    """
     buckets = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = pa.schema([("bucket", pa.int32()), ("hashes", pa.binary()), ("docs", pa.binary()), ("at", pa.binary())])
+    names = ("hashes", "around", "docs", "at")
+    packed = pa.schema([("bucket", pa.int32()), *[(name, pa.binary()) for name in names]])
 
     def read(batches):
         for batch in batches:
             ids, found = batch["doc_id"].to_numpy(), []
             for first, joined, starts in blocks(raw_texts(batch["text"])):
-                text, _, _, anchor, hashes = _anchors(joined, starts, length)
-                found.append((hashes, ids[first + text], (anchor - starts[text]).astype("<i4")))
+                text, low, high, anchor, hashes = _anchors(joined, starts, length)
+                found.append((hashes, range_hashes(joined, low, high + length), ids[first + text], anchor - starts[text]))
             if not found:
                 continue
-            hashes, docs, at = (np.concatenate(x) for x in zip(*found))
+            hashes, around, docs, at = (np.concatenate(x) for x in zip(*found))
             bucket = ((hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(bucket, kind="stable")
             bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            # half of the hash is enough here: a chance match only costs a comparison later
-            columns = [(hashes[order] & np.uint64(0xFFFFFFFF)).astype("<u4"), docs[order], at[order]]
+            columns = [hashes[order].astype("<u4"), around[order].astype("<u4"), docs[order], at[order].astype("<i4")]
             rows = [(k, *[c[a:b].tobytes() for c in columns]) for k, (a, b) in enumerate(zip(bounds, bounds[1:])) if b > a]
             if rows:
                 yield record_batch(packed, *zip(*rows))
 
-    found_schema = pa.schema([("doc_id", pa.int64()), ("at", pa.int32())])
+    found_schema = pa.schema([("doc_id", pa.int64()), ("at", pa.int32()), ("first_doc_id", pa.int64())])
 
     def shared(parts):
-        hashes, docs, at = (np.frombuffer(b"".join(p[k] for p in parts), dtype=t) for k, t in enumerate(("<u4", "<i8", "<i4")))
-        order = np.argsort(hashes, kind="stable")
-        hashes, docs, at = hashes[order], docs[order], at[order]
-        new = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-        several = np.minimum.reduceat(docs, new) < np.maximum.reduceat(docs, new)
-        kept = np.repeat(several, np.diff(np.append(new, len(hashes))))
-        return record_batch(found_schema, docs[kept], at[kept])
+        hashes, around, docs, at = (np.frombuffer(b"".join(p[k] for p in parts), dtype=t) for k, t in enumerate(("<u4", "<u4", "<i8", "<i4")))
+        both = hashes.astype(np.uint64) << np.uint64(32) | around
+        order = np.lexsort((docs, both))
+        hashes, both, docs, at = hashes[order], both[order], docs[order], at[order]
+        new_body = np.concatenate([[True], both[1:] != both[:-1]])
+        new_anchor = np.concatenate([[True], hashes[1:] != hashes[:-1]])
+        starts, own = np.flatnonzero(new_body), np.cumsum(new_body) - 1
+        first, last = docs[starts][own], docs[np.append(starts[1:], len(docs)) - 1][own]
+        known = first < last
+        bodies = np.add.reduceat(new_body.astype(int), np.flatnonzero(new_anchor))[np.cumsum(new_anchor) - 1]
+        unclear = (bodies > 1) & (docs == first)
+        nothing = pa.nulls(int(unclear.sum()), pa.int64())
+        yield record_batch(found_schema, docs[known], at[known], first[known])
+        yield record_batch(found_schema, docs[unclear], at[unclear], nothing)
 
     def meet(batches):
         parts, current = [], None
         for batch in batches:
             for bucket, *part in zip(*[c.to_pylist() for c in batch.columns]):
                 if parts and bucket != current:
-                    yield shared(parts)
+                    yield from shared(parts)
                     parts = []
                 current = bucket
                 parts.append(part)
         if parts:
-            yield shared(parts)
+            yield from shared(parts)
 
-    by_bucket = texts.mapInArrow(read, "bucket int, hashes binary, docs binary, at binary").repartition("bucket").sortWithinPartitions("bucket")
-    return by_bucket.mapInArrow(meet, "doc_id long, at int")
+    kinds = ", ".join(f"{name} binary" for name in names)
+    by_bucket = texts.mapInArrow(read, f"bucket int, {kinds}").repartition("bucket").sortWithinPartitions("bucket")
+    return by_bucket.mapInArrow(meet, "doc_id long, at int, first_doc_id long")
 
 
 def _surroundings(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame:
-    """The bytes around each shared anchor: all strings that name it, and the byte before them."""
-    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("body", pa.binary())])
-    places = shared.groupBy("doc_id").agg(F.collect_list("at").alias("at"))
+    """Passages that are known to repeat, and the bytes around anchors where that is unclear.
+
+    Such ``body`` holds all strings that name the anchor, and the byte before them.
+    """
+    schema = pa.schema(
+        [("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("body", pa.binary()), ("size", pa.int64()), ("first_doc_id", pa.int64())]
+    )
+    places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("at", F.coalesce("first_doc_id", F.lit(-(1 << 63))).alias("first"))).alias("p"))
 
     def read(batches):
         for batch in batches:
-            ids, wanted = batch["doc_id"].to_numpy(), batch["at"].to_pylist()
-            for first, joined, starts in blocks(raw_texts(batch["text"])):
+            ids, wanted, firsts = batch["doc_id"].to_numpy(), batch["at"].to_pylist(), batch["first"].to_pylist()
+            for k, joined, starts in blocks(raw_texts(batch["text"])):
                 text, low, high, anchor, hashes = _anchors(joined, starts, length)
-                known = np.concatenate([np.array(w, dtype=np.int64) + s for w, s in zip(wanted[first:], starts[:-1])])
-                kept = np.isin(anchor, known)
+                many = len(starts) - 1
+                places = np.concatenate([np.array(w, dtype=np.int64) + s for w, s in zip(wanted[k : k + many], starts)])
+                first = np.concatenate([np.array(f, dtype=np.int64) for f in firsts[k : k + many]])
+                unclear = first == -(1 << 63)
+
+                # neighbouring strings that an anchor after the other finds in the same document are one passage
+                order = np.argsort(places[~unclear])
+                at, first = places[~unclear][order], first[~unclear][order]
+                own = np.searchsorted(anchor, at)
+                if len(own):
+                    new = np.flatnonzero(np.concatenate([[True], (own[1:] > own[:-1] + 1) | (first[1:] != first[:-1]) | (text[own[1:]] != text[own[:-1]])]))
+                    last = own[np.append(new[1:], len(own)) - 1]
+                    begin, docs = low[own[new]], ids[k + text[own[new]]]
+                    nothing = pa.nulls(len(new), pa.binary())
+                    yield record_batch(schema, docs, docs, begin - starts[text[own[new]]], nothing, high[last] + length - begin, first[new])
+
+                kept = np.isin(anchor, places[unclear])
                 text, low, high, hashes = text[kept], low[kept], high[kept], hashes[kept]
                 data = joined.tobytes()
                 # a text's first byte follows nothing, which a zero byte stands for
@@ -135,11 +169,15 @@ def _surroundings(texts: DataFrame, shared: DataFrame, length: int) -> DataFrame
                     (data[a - 1 : b + length] if a > s else b"\0" + data[a : b + length])
                     for a, b, s in zip(low.tolist(), high.tolist(), starts[text].tolist())
                 ]
-                for k in range(0, len(bodies), 20_000):
-                    part = slice(k, k + 20_000)
-                    yield record_batch(schema, hashes[part].view(np.int64), ids[first + text[part]], low[part] - starts[text[part]], bodies[part])
+                for a in range(0, len(bodies), 20_000):
+                    part = slice(a, a + 20_000)
+                    nothing = pa.nulls(len(bodies[part]), pa.int64())
+                    yield record_batch(
+                        schema, hashes[part].view(np.int64), ids[k + text[part]], low[part] - starts[text[part]], bodies[part], nothing, nothing
+                    )
 
-    return texts.join(places, "doc_id").select("doc_id", "text", "at").mapInArrow(read, "anchor long, doc_id long, start long, body binary")
+    kinds = "anchor long, doc_id long, start long, body binary, size long, first_doc_id long"
+    return texts.join(places, "doc_id").select("doc_id", "text", "p.at", "p.first").mapInArrow(read, kinds)
 
 
 def _nodes(bodies: list[bytes], length: int):
@@ -168,18 +206,24 @@ def _nodes(bodies: list[bytes], length: int):
     return body[order], place[order], node, diverse[node], first
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """doc_id and text, cast only where needed: equal scans let Spark deal the texts out once for two joins."""
+    kinds = dict(docs.dtypes)
+    return docs.select(*[c if kinds[c] == kind else F.col(c).cast(kind) for c, kind in (("doc_id", "bigint"), ("text", "string"))])
+
+
 def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """Every place where a string of ``length`` bytes or more stands that is in another document too.
 
     Columns: doc_id, start and size (in bytes of UTF-8), first_doc_id (the smallest doc_id with the
-    passage) and opens (whether a maximal repeat starts here; if not, the row continues the one
-    that ends in it). A long repeat comes in several overlapping rows. Null texts count as empty,
+    passage) and opens (whether a maximal repeat starts here, false if the row continues one that ends
+    in it, null where that was not compared). A long repeat comes in several overlapping rows. Null texts count as empty,
     rows without a doc_id are left out, and rows that repeat a doc_id have to repeat its text.
     """
     if length < GRAM + 8:
         raise ValueError(f"length must be at least {GRAM + 8} bytes")
     ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    texts = _texts(docs).where("doc_id is not null")
     shared = stored(_shared_anchors(texts, length), "shared-anchors")
     around = _surroundings(texts, shared, length).repartition("anchor").sortWithinPartitions("anchor", "doc_id")
     schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("size", pa.int64()), ("first_doc_id", pa.int64()), ("opens", pa.bool_())])
@@ -203,7 +247,10 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     def scan(batches):
         rows, seen = [], []
         for batch in batches:
-            for row in zip(*[c.to_pylist() for c in batch.columns]):
+            whole = batch.filter(pc.is_null(batch["body"]))
+            yield record_batch(schema, *[whole[c] for c in ("doc_id", "start", "size", "first_doc_id")], pa.nulls(len(whole), pa.bool_()))
+            compared = batch.filter(pc.is_valid(batch["body"]))
+            for row in zip(*[compared[c].to_pylist() for c in ("anchor", "doc_id", "start", "body")]):
                 if len(rows) >= SORTED_TOGETHER and (row[0] != rows[-1][0] or len(rows) >= 2 * SORTED_TOGETHER):
                     yield compare(rows, seen)
                     # of an anchor that goes on, the first document with each body is enough
@@ -228,7 +275,7 @@ def without_repeats(docs: DataFrame, length: int = 50, with_text: bool = False)
     """
     passages = repeated_passages(docs, length).where("first_doc_id < doc_id")
     spans = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans")).select("doc_id", "spans.start", "spans.size")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = _texts(docs)
     fields = [("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())]
     schema = pa.schema(fields + [("kept", pa.binary())] * with_text)
 

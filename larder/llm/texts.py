@@ -62,17 +62,21 @@ def blocks(texts: list[bytes], size: int = BLOCK_BYTES) -> Iterator[tuple[int, n
         first = last
 
 
+def range_hashes(joined: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _CODES) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end, wherever they stand in ``joined``."""
+    power, inverse = _powers(1 << max(19, int(len(joined)).bit_length()))
+    sums = np.zeros(len(joined) + 1, dtype=np.uint64)
+    np.cumsum(codes[joined] * power[: len(joined)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def word_hashes(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each word starts, and a 64-bit hash of its bytes with A-Z lower-cased."""
     space = _IS_SPACE[joined]
     word = ~space
     starts = np.flatnonzero(word & np.concatenate([[True], space[:-1]]))
     ends = np.flatnonzero(space & np.concatenate([[False], word[:-1]]))
-    size = 1 << max(19, int(len(joined)).bit_length())
-    power, inverse = _powers(size)
-    sums = np.zeros(len(joined) + 1, dtype=np.uint64)
-    np.cumsum(_LOWER_CODES[joined] * power[: len(joined)], out=sums[1:])
-    return starts, mixed((sums[ends] - sums[starts]) * inverse[starts])
+    return starts, range_hashes(joined, starts, ends, _LOWER_CODES)
 
 
 def shingles(texts: list[bytes], words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

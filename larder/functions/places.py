@@ -42,57 +42,46 @@ def category_set(raw: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(parts, lambda x: x != "")))
 
 
-# Leading day text, optional bracketed weeks, white space, then the hours text.
-SCHEDULE_PATTERN = r"^([-A-Z,/\s]+)(\([^)]+\))?\s+(.+)"
-
-
-def _day_index(token: Column) -> Column:
-    """Weekday index of a day token: a short code word or a word starting with a day name."""
-    t = F.regexp_replace(strip_ws(token), r"\([^)]*\)", "")
-    words = F.filter(F.split(t, r"\s+"), lambda w: w != "")
-    first = F.when(t.contains(" "), F.try_element_at(words, F.lit(1))).otherwise(t)
-    w = F.regexp_replace(first, r"[^A-Z-]", "")
-    out = None
-    for code, idx in SHORT_DAYS.items():
-        out = F.when(w == code, F.lit(idx)) if out is None else out.when(w == code, F.lit(idx))
-    for idx, day in enumerate(WEEK_DAYS):
-        out = out.when(w.startswith(day), F.lit(idx))
-    return out
-
-
-def _token_days(token: Column) -> Column:
-    """Weekday indexes of one comma/slash token: a single day or an inclusive A-B range."""
-    d = strip_ws(token)
-    left = _day_index(F.substring_index(d, "-", 1))
-    right = _day_index(F.regexp_extract(d, r"^[^-]*-(.*)$", 1))
-    hi = F.when(right < left, right + 7).otherwise(right)
-    ranged = F.when(
-        left.isNotNull() & right.isNotNull(), F.transform(F.sequence(left, hi), lambda i: F.pmod(i, 7))
-    ).otherwise(F.array().cast("array<int>"))
-    single = _day_index(d)
-    one = F.when(single.isNotNull(), F.array(single)).otherwise(F.array().cast("array<int>"))
-    return F.when(d.contains("-"), ranged).otherwise(one)
+# Days, weeks of the month in brackets (optional) and hours of an upper-cased schedule.
+SCHEDULE = r"(?s)^([A-Z,/\s-]+)(?:\(([^)]+)\))?\s+(\S.*)$"
+
+
+def _weekday(words: Column) -> Column:
+    """The number of the day that some words begin with (Monday is 0), or NULL."""
+    first = F.regexp_extract(words, r"^\s*([A-Z]*)", 1)
+    short = F.create_map(*[F.lit(x) for item in SHORT_DAYS.items() for x in item])
+    long_ = F.create_map(*[F.lit(x) for n, day in enumerate(WEEK_DAYS) for x in (day, n)])
+    return F.coalesce(F.try_element_at(short, first), F.try_element_at(long_, F.substring(first, 1, 3)))
+
+
+def _open_on(tokens: Column, day: int) -> Column:
+    """Whether any token, a day or a range of days, covers the day with this number."""
+
+    def covers(token: Column) -> Column:
+        ends = F.split(token, "-")
+        opens, closes = _weekday(ends[0]), _weekday(F.element_at(ends, F.least(F.size(ends), F.lit(2))))
+        # counted from the day a range opens, later days of the week come before it closes
+        return F.coalesce(F.pmod(F.lit(day) - opens, F.lit(7)) <= F.pmod(closes - opens, F.lit(7)), F.lit(False))
+
+    return F.exists(tokens, covers)
 
 
 def schedule_columns(days: Column) -> dict[str, Column]:
-    """days_list, weeks_list and hours_list parsed from a free-text schedule."""
-    t = F.replace(F.replace(F.upper(days), F.lit("\u2013"), F.lit("-")), F.lit("\u00a0"), F.lit(" "))
-    matched = F.coalesce(t.rlike(SCHEDULE_PATTERN), F.lit(False))
-    day_part = strip_ws(F.regexp_extract(t, SCHEDULE_PATTERN, 1))
-    week_part = F.regexp_extract(t, SCHEDULE_PATTERN, 2)
-    hours_part = strip_ws(F.regexp_extract(t, SCHEDULE_PATTERN, 3))
-    idx = F.array_sort(F.array_distinct(F.flatten(F.transform(F.split(day_part, "[,/]"), _token_days))))
-    names = F.array(*[F.lit(d) for d in WEEK_DAYS])
-    days_list = F.transform(idx, lambda i: F.element_at(names, i + 1))
-    nums = F.transform(F.regexp_extract_all(week_part, F.lit(r"(\d+)"), 1), lambda x: x.try_cast("int"))
-    default_weeks = F.array(*[F.lit(i) for i in (1, 2, 3, 4)])
-    weeks = F.when(F.size(nums) > 0, nums).otherwise(default_weeks)
-    h = F.replace(F.replace(hours_part, F.lit("\u2013"), F.lit("-")), F.lit("\u2014"), F.lit("-"))
-    h = F.regexp_replace(h, r"(?i)\bto\b", "-")
-    hours = F.filter(F.transform(F.split(h, "[,&/;]+"), lambda x: F.upper(strip_ws(x))), lambda x: x != "")
-    empty_s = F.array().cast("array<string>")
-    return {
-        "days_list": F.when(matched, days_list).otherwise(empty_s),
-        "weeks_list": F.when(matched, weeks).otherwise(F.array().cast("array<int>")),
-        "hours_list": F.when(matched, hours).otherwise(empty_s),
+    """days_list, weeks_list and hours_list parsed from a free-text schedule.
+
+    Text that has no hours after its days gives three empty lists. Without weeks in brackets a
+    programme is open in weeks 1 to 4.
+    """
+    text = F.translate(F.upper(days), "\u2013\u00a0", "- ")
+    day_part, week_part, hour_part = (F.regexp_extract(text, SCHEDULE, n) for n in (1, 2, 3))
+    tokens = F.split(day_part, "[,/]")
+    open_days = F.array_compact(F.array(*[F.when(_open_on(tokens, n), F.lit(day)) for n, day in enumerate(WEEK_DAYS)]))
+    weeks = F.transform(F.regexp_extract_all(week_part, F.lit("[0-9]+"), F.lit(0)), lambda n: n.try_cast("int"))
+    every_week = F.sequence(F.lit(1), F.lit(4))
+    spans = F.split(F.regexp_replace(F.translate(hour_part, "\u2014", "-"), r"\bTO\b", "-"), "[,&/;]")
+    found = {
+        "days_list": open_days,
+        "weeks_list": F.when(F.size(weeks) > 0, weeks).otherwise(every_week),
+        "hours_list": F.array_remove(F.transform(spans, strip_ws), ""),
     }
+    return {name: F.when(text.rlike(SCHEDULE), c).otherwise(F.array()) for name, c in found.items()}

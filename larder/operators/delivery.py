@@ -137,7 +137,10 @@ def mode_value(df: DataFrame, col: str, alias: str) -> DataFrame:
 
 def distance_to_center(located: DataFrame, centre=CITY_CENTRE) -> DataFrame:
     rows = located.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    return rows.select("order_id", ellipsoid_km(F.col("latitude"), F.col("longitude"), *centre).alias("distance_km"))
+    # once for each place, as many orders come from the same restaurant
+    places = rows.select("latitude", "longitude").distinct()
+    far = places.withColumn("distance_km", ellipsoid_km(F.col("latitude"), F.col("longitude"), *centre))
+    return rows.join(far, ["latitude", "longitude"]).select("order_id", "distance_km")
 
 
 def holdout_split(orders: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:

@@ -84,16 +84,12 @@ def _demeaned_sums(rows: DataFrame, group_cols) -> DataFrame:
     x = F.log(F.col("checkout_price"))
     y = F.log(F.col("num_orders").cast("double"))
     per_meal = rows.groupBy(*group_cols, "meal_id").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(x).alias("_sx"),
-        F.sum(y).alias("_sy"),
-        F.sum(x * y).alias("_sxy"),
-        F.sum(x * x).alias("_sxx"),
+        F.count(F.lit(1)).alias("_n"), F.covar_pop(x, y).alias("_xy"), F.var_pop(x).alias("_xx")
     )
     return per_meal.groupBy(*group_cols).agg(
         F.sum("_n").alias("n_obs"),
-        F.sum(F.col("_sxy") - F.col("_sx") * F.col("_sy") / F.col("_n")).alias("_cxy"),
-        F.sum(F.col("_sxx") - F.col("_sx") * F.col("_sx") / F.col("_n")).alias("_cxx"),
+        F.sum(F.col("_xy") * F.col("_n")).alias("_cxy"),
+        F.sum(F.col("_xx") * F.col("_n")).alias("_cxx"),
     )
 
 

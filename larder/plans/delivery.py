@@ -319,7 +319,7 @@ def delivery_time_models(spark: SparkSession, root: str) -> DataFrame:
     data = VectorAssembler(inputCols=DELIVERY_FEATURES, outputCol="features").transform(rows)
     train = data.where(F.col("split") == "train")
     learners = {
-        "random_forest": RandomForestRegressor(numTrees=100, maxDepth=10, seed=42, labelCol="label"),
+        "random_forest": RandomForestRegressor(numTrees=200, maxDepth=10, seed=42, labelCol="label"),
         "gbt_shallow": GBTRegressor(maxDepth=4, stepSize=0.1, maxIter=40, seed=42, labelCol="label"),
         "gbt_deep": GBTRegressor(maxDepth=6, stepSize=0.05, maxIter=40, seed=42, labelCol="label"),
     }
@@ -357,7 +357,7 @@ def stacked_model(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
 
     def learners():
         return {
-            "rf": RandomForestRegressor(numTrees=100, maxDepth=10, seed=42, labelCol="label"),
+            "rf": RandomForestRegressor(numTrees=200, maxDepth=10, seed=42, labelCol="label"),
             "gbt_a": GBTRegressor(maxDepth=4, stepSize=0.1, maxIter=40, seed=42, labelCol="label"),
             "gbt_b": GBTRegressor(maxDepth=6, stepSize=0.05, maxIter=40, seed=42, labelCol="label"),
         }

@@ -112,7 +112,7 @@ def geo_cluster_compare(spark: SparkSession, root: str) -> DataFrame:
             rows.append((name, q["n_clusters"], q["n_noise"], q["silhouette"], q["davies_bouldin"],
                          q["calinski_harabasz"], None))
         except Exception as err:  # a failing method is reported, not fatal
-            rows.append((name, None, None, None, None, None, f"{type(err).__name__}: {err}"[:500]))
+            rows.append((name, None, None, None, None, None, f"{type(err).__name__}: {err}"))
     table = spark.createDataFrame(
         rows,
         "method string, n_clusters bigint, n_noise bigint, silhouette double, davies_bouldin double, "

@@ -191,9 +191,10 @@ def charity_ranking_run(spark: SparkSession, root: str) -> DataFrame:
 
 def area_feature_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Median-filled, population-standardised need features per valid area."""
-    areas = areas_with_loss(spark, root)
+    areas = don.loss_enrich(read_table(spark, root, "areas"), don.yearly_loss_median(loss_rows(spark, root)))
     cols = don.AREA_FEATURES + ["us_loss_pct"]
-    filled = don.median_fill(areas, cols)
+    # medians are those of all areas, whether or not their coordinates are usable
+    filled = don.valid_coordinates(don.median_fill(areas, cols))
     return profile.standardize(filled, cols).select("nta", *cols)
 
 

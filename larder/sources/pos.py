@@ -32,8 +32,9 @@ def parse_decimal(text: Column) -> Column:
 
 
 def truncated_int(text: Column) -> Column:
-    """The trimmed text read as a number and truncated toward zero; anything else gives 0."""
-    return F.coalesce(parse_decimal(text).cast("long").cast("int"), F.lit(0))
+    """The trimmed text read as a number and truncated toward zero; anything else,
+    and a number too large for an integer, gives 0."""
+    return F.coalesce(parse_decimal(text).try_cast("int"), F.lit(0))
 
 
 def conform_headers(df: DataFrame, canonical) -> DataFrame:

@@ -145,3 +145,47 @@ def test_dbscan_matches_brute_force(spark):
     number = {label[f]: n for n, f in enumerate(firsts)}
     want = {i: (number.get(label[i], -1), bool(core[i])) for i in range(len(pts))}
     assert got == want
+
+
+def test_constant_prices_have_no_elasticity(spark):
+    rows = spark.range(20_000).select(
+        F.lit(1).alias("meal_id"), F.lit(136.83).alias("checkout_price"), (F.col("id") % 97 + 1).alias("num_orders"), F.lit("Beverages").alias("category")
+    )
+    assert pricing.global_elasticity(rows).first().elasticity is None
+    assert pricing.panel_elasticity(rows).count() == 0
+
+
+def test_curves_without_positives(spark):
+    df = spark.createDataFrame([("m", 30.0, 22.0), ("m", 40.0, 27.0)], "model string, y double, yhat double")
+    r = evaluation.roc_pr(df).first()
+    assert r.roc_auc is None and r.average_precision is None
+
+
+def test_names_of_single_letters_match(spark):
+    from larder.operators.names import best_matches
+
+    queries = spark.createDataFrame([("a b",), ("k",), ("zq",)], "name string")
+    targets = spark.createDataFrame([("b a",), ("kx",)], "name string")
+    found = {r["query"]: (r.matched_name, r.score) for r in best_matches(queries, targets).collect()}
+    assert found == {"a b": ("b a", 95.0), "k": ("kx", 90.0)}
+
+
+def test_huge_quantity_counts_as_unusable(spark):
+    from larder.sources.pos import truncated_int
+
+    df = spark.createDataFrame([("99999999999",), ("2.9",), ("x",)], "q string")
+    assert [r[0] for r in df.select(truncated_int(F.col("q"))).collect()] == [0, 2, 0]
+
+
+def test_checkpoint_folder_has_to_be_named(spark):
+    from unittest.mock import MagicMock
+
+    from larder.session import checkpoint_root
+
+    bare = MagicMock()
+    bare.sparkContext.getCheckpointDir.return_value = None
+    bare.sparkContext.getConf.return_value.get.return_value = None
+    bare.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(bare)
+    assert checkpoint_root(spark) == spark.sparkContext.getCheckpointDir()

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(
@@ -71,6 +72,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``rows`` rows, else as it is.
+
+    For short rows such as ids that are joined to a far larger table; counts ``df``, so pass a
+    stored one.
+    """
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -20,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import decontamination, exact_copies, language, packing, similar_texts
-from larder.session import build_session, stored
+from larder.session import broadcast_if_small, build_session, stored
 from larder.sources.tables import read_table
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` less the doc_ids in ``dropped``; rows without a doc_id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    ids = stored(dropped.select("doc_id").distinct(), "dropped")
+    return docs.join(broadcast_if_small(ids), "doc_id", "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,6 +42,8 @@ def one_of_equal(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     found = stored(exact_copies.exact_copies(docs), "exact-copies")
     left = _without(docs, found.where("not kept"))
     repeated = found.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return left
     once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
     return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 

@@ -31,7 +31,7 @@ def matches(text: Column, pattern: str) -> Column:
     """Every match of ``pattern`` as an array of start, end and value; places count code points."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.transform(F.split(text, pattern, -1), F.length)
-    place = lambda done, gap, hit: F.struct(
+    place = lambda done, gap, hit: F.struct(
         (done["at"] + gap + F.length(hit)).alias("at"),
         F.array_append(
             done["found"],
@@ -46,8 +46,8 @@ def matches(text: Column, pattern: str) -> Column:
 def _luhn(digits: Column) -> Column:
     """Whether a number's check digit is right: every second digit from the right counts double."""
     backwards = F.reverse(digits)
-    digit = lambda k: F.substr(backwards, k, F.lit(1)).cast("int")
-    double = lambda k: digit(k) * 2 - F.when(digit(k) > 4, 9).otherwise(0)
+    digit = lambda k: F.substr(backwards, k, F.lit(1)).cast("int")
+    double = lambda k: digit(k) * 2 - F.when(digit(k) > 4, 9).otherwise(0)
     total = F.aggregate(
         F.sequence(F.lit(1), F.length(digits)), F.lit(0), lambda s, k: s + F.when(k % 2 == 0, double(k)).otherwise(digit(k))
     )
@@ -56,7 +56,7 @@ def _luhn(digits: Column) -> Column:
 
 def _valid(kind: str, value: Column) -> Column:
     if kind == "ip":
-        part = lambda p: F.length(F.ltrim(p, F.lit("0"))) <= 3
+        part = lambda p: F.length(F.ltrim(p, F.lit("0"))) <= 3
         return F.forall(F.split(value, r"\."), lambda p: part(p) & (F.try_to_number(F.right(p, F.lit(3)), F.lit("999")) <= 255))
     digits = F.regexp_replace(value, "[^0-9]", "")
     if kind == "card":
@@ -154,14 +154,14 @@ def sanitised(docs: DataFrame, spans: DataFrame, remove_from: float = 0.9) -> Da
     Of the revealing words, those with a disclosure of ``remove_from`` or more are taken out and
     the others replaced by [word]. ``spans`` comes from ``private_spans``.
     """
-    label = lambda t: F.when(t["disclosure"] >= remove_from, F.lit("")).otherwise(F.lit("[word]"))
+    label = lambda t: F.when(t["disclosure"] >= remove_from, F.lit("")).otherwise(F.lit("[word]"))
     edits = F.sort_array(
         F.concat(
             F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.concat(F.lit("["), s["kind"], F.lit("]")).alias("to"))),
             F.transform("terms", lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"), label(t).alias("to"))),
         )
     )
-    step = lambda done, e: F.when(
+    step = lambda done, e: F.when(
         e["start"] >= done["at"],
         F.struct(e["end"].alias("at"), F.concat(done["out"], F.substr("text", done["at"] + 1, e["start"] - done["at"]), e["to"]).alias("out")),
     ).otherwise(F.struct(F.greatest(e["end"], done["at"]).alias("at"), done["out"].alias("out")))

@@ -82,7 +82,7 @@ def _clusters(rows: np.ndarray, many: int, rounds: int = 12) -> np.ndarray:
     return centroids
 
 
-def fit(labelled: DataFrame, clusters: int = 4, per_language: int = 1500) -> tuple[list[str], np.ndarray, np.ndarray]:
+def fit(labelled: DataFrame, clusters: int = 4, per_language: int = 800) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, centroids and IDF from ``labelled`` rows (doc_id, text, lang), null languages left out.
 
     The IDF comes from all rows. The centroids are fitted on about ``per_language`` rows of each

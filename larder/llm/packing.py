@@ -1,8 +1,8 @@
 """Packs tokenised documents into training sequences of a fixed length, with little room left.
 
 The plan is made on the driver from one number per length (how many pieces have it), so its
-size depends on the sequence length alone. The large lengths are put in groups of equal cardinality and rounded up to the longest of their group. For these few sizes
-a linear program finds how often to use each way of filling a sequence (by column generation).
+size depends on the sequence length alone. The large lengths are put in groups of equal cardinality and
+rounded up to the longest of their group. For these few sizes a linear program finds how often to use each way of filling a sequence (by column generation).
 The actual pieces then take the places of the rounded ones, and the rest, mostly short pieces,
 go where they fit best, longest first. Spark numbers the pieces of each length and looks each
 one's place up.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.texts import record_batch
-from larder.llm.wordpieces import SubwordIds, shared_tokenizer
+from larder.llm.wordpieces import shared_tokenizer, subword_encoder
 from larder.session import ship_package, stored
 
 #: Pieces of one length are numbered in blocks of about so many rows.
@@ -179,12 +179,12 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None =
     schema = pa.schema(fields + [("ids", pa.list_(pa.int32()))] * with_ids)
 
     def cut(batches):
-        subwords = SubwordIds(shared.value)
+        encode = subword_encoder(shared.value)
         for batch in batches:
             for k in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(k, 500), []
                 for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                    ids = np.append(subwords.of(text or ""), np.uint32(0)).astype("<u4")
+                    ids = np.array([*encode(text or ""), 0], dtype="<u4")
                     first = (len(ids) - 1) % capacity + 1
                     bounds = [0, *range(first, len(ids) + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(bounds, bounds[1:])):

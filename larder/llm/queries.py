@@ -66,8 +66,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of personal data and of the words that reveal it, per document."""
     found = disclosure.private_spans(documents(spark, folder))
-    place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
-    term = lambda t: F.concat_ws(":", F.lit("term"), t["start"].cast("string"), t["end"].cast("string"))
+    place = lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    term = lambda t: F.concat_ws(":", F.lit("term"), t["start"].cast("string"), t["end"].cast("string"))
     base, terms = F.transform("spans", place), F.transform("terms", term)
     kinds = F.col("spans.kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in disclosure.KINDS]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.texts import raw_texts, record_batch, shingles
 from larder.operators.density import connected_components
-from larder.session import ship_package, stored
+from larder.session import broadcast_if_small, ship_package, stored
 
 CELLS = 1 << 20
 SLICE = 1 << 16
@@ -120,13 +120,17 @@ def _possible(percent: int) -> Column:
     needed = F.ceil(percent * (F.col("a.n") + F.col("b.n")) / (100 + percent))
     by_length = (100 * F.col("a.n") >= percent * F.col("b.n")) & (100 * F.col("b.n") >= percent * F.col("a.n"))
     by_place = 1 + F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) - 1 >= needed
-    part = lambda side, k: F.shiftright(F.col(f"{side}.spread"), 16 * k).bitwiseAND(0xFFFF)
+    part = lambda side, k: F.shiftright(F.col(f"{side}.spread"), 16 * k).bitwiseAND(0xFFFF)
     apart = sum((F.abs(part("a", k) - part("b", k)) for k in range(1, 4)), F.abs(part("a", 0) - part("b", 0)))
     return by_length & by_place & (apart <= F.col("a.n") + F.col("b.n") - 2 * needed)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets have an intersection of ``percent`` of their union or more."""
+    pairs = stored(pairs, "candidate-pairs")
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+    found = texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = stored(_full_sets(found, words), "shingle-sets")
     a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -150,11 +154,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     classes = stored(sizes.where("n > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first")), "equal-sets")
 
     firsts = classes.select(F.col("first").alias("doc_id"))
-    prefixes = _prefixes(texts, _ranks(survey), words, percent).join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    prefixes = _prefixes(texts, _ranks(survey), words, percent).join(broadcast_if_small(firsts), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     postings = prefixes.select("doc_id", "n", "spread", F.posexplode("prefix").alias("at", "shingle"))
     met = postings.withColumn("met", F.expr("count(*) over (partition by shingle)")).where("met > 1").drop("met")
     met = stored(met, "shared-shingles")
-    sets = stored(_full_sets(texts.join(met.select("doc_id").distinct(), "doc_id", "left_semi"), words).dropDuplicates(["doc_id"]), "shingle-sets")
 
     # how much of a document's prefix others share: a text is more typical than its altered copies
     typical = met.groupBy("doc_id").agg(F.count("*").alias("typical"))
@@ -175,7 +178,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
             # of the typical texts that it meets, each document is compared with the one it meets most
             pairs = pairs.groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).agg(F.count("*").alias("met"))
             pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("met", -F.col("a"))).alias("a")).select("a", "b")
-        found = stored(_verified(pairs, sets, percent), "links")
+        found = stored(_verified(pairs, texts, words, percent), "links")
         links = links.unionByName(found)
         if not found.isEmpty():
             linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()

@@ -88,8 +88,8 @@ def shingles(texts: list[bytes], words: int) -> Iterator[tuple[np.ndarray, np.nd
         at, hashes = word_hashes(joined)
         bounds = np.searchsorted(at, starts)
         runs = hashes.copy()
-        for k in range(1, words):
-            runs[: len(runs) - k] = runs[: len(runs) - k] * np.uint64(_BASE) + hashes[k:]
+        for k in range(1, min(words, len(runs))):
+            runs[:-k] = runs[:-k] * np.uint64(_BASE) + hashes[k:]
         runs = mixed(runs)
         for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if b - a >= words:

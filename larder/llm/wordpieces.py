@@ -1,18 +1,16 @@
-"""Subword ids of whole texts, fast where words repeat."""
+"""Subword ids of texts by a byte-level BPE vocabulary."""
 
 from __future__ import annotations
 
 import os
-import re
 
-import numpy as np
+import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: A text with any of these can't be cut at its single spaces and line feeds.
-_UNUSUAL = re.compile(r"\s\s|[^\S \n]|\x00")
-CACHED_PIECES = 300_000
+#: How byte-level BPE parts text before it merges: contractions, letters, digits, other signs, white space.
+WORD_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -26,27 +24,27 @@ def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
-class SubwordIds(dict):
-    """Ids of a byte-level BPE tokenizer for whole texts.
+def _byte_letters() -> dict[str, int]:
+    """The letter that a byte-level vocabulary writes for each byte: itself where it prints."""
+    printed = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
+    others = [b for b in range(256) if b not in printed]
+    return {chr(b): b for b in printed} | {chr(256 + k): b for k, b in enumerate(others)}
 
-    Such a tokenizer never joins a space or a line feed to what stands before it, so a text
-    can be cut there and the ids of each piece kept for the next time it comes. Texts with
-    other white space, or several together, are encoded whole.
+
+def subword_encoder(definition: str):
+    """A function from text to ids, several times as fast as the tokenizer itself.
+
+    Ids of a byte-level BPE vocabulary are in the order of its merges, so they serve as ranks.
+    Text with a special token in it goes to the tokenizer.
     """
+    whole = Tokenizer.from_str(definition)
+    letters, special = _byte_letters(), {t.content for t in whole.get_added_tokens_decoder().values()}
+    ranks = {bytes(letters[c] for c in token): k for token, k in whole.get_vocab().items() if token not in special}
+    fast = tiktoken.Encoding("subwords", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def encode(text: str) -> list[int]:
+        if "<|" in text and any(s in text for s in special):
+            return whole.encode(text, add_special_tokens=False).ids
+        return fast(text)
 
-    def __init__(self, definition: str):
-        super().__init__()
-        self.encode = Tokenizer.from_str(definition).encode
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        ids = np.array(self.encode(piece, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        self[piece] = ids
-        return ids
-
-    def of(self, text: str) -> np.ndarray:
-        if _UNUSUAL.search(text):
-            return np.array(self.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        pieces = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype="<u4")
+    return encode

@@ -10,6 +10,8 @@ columns of ``documents``:
 5. packing: gives every token of the rest a place in a training sequence.
 
     python corpus_pipeline.py FOLDER_OF_TABLES OUTPUT_FOLDER
+
+Intermediate tables go to ``OUTPUT_FOLDER-work``.
 """
 
 from __future__ import annotations
@@ -81,4 +83,4 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 if __name__ == "__main__":
-    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    run(build_session(checkpoints=f"{sys.argv[2]}-work"), sys.argv[1]).write.parquet(sys.argv[2])

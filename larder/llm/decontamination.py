@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.texts import raw_texts, record_batch, shingles
-from larder.session import ship_package, stored
+from larder.llm.texts import raw_texts, ready_for_texts, record_batch, shingles
+from larder.session import stored
 
 CELLS = 1 << 23
 RADIUS = 11
@@ -108,7 +108,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, percent: int =
     whole document. Null and empty texts match nothing, nor do rows without an id.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_for_texts(spark)
     items = stored(_items(benchmark.where("item_id is not null"), words), "benchmark-items")
     each = items.select("item_id", F.explode("shingles").alias("shingle"))
     known = np.zeros(CELLS, dtype=bool)

@@ -15,8 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.texts import blocks, raw_texts, record_batch
-from larder.session import ship_package
+from larder.llm.texts import blocks, raw_texts, ready_for_texts, record_batch
 
 BINS = 4096
 UNKNOWN = "und"
@@ -128,7 +127,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray, np.ndarray], l
     where the model knows no language. Others always get the nearest language, but are rejected
     where the cosine is below ``least``.
     """
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     languages, centroids, idf = model
     shared = docs.sparkSession.sparkContext.broadcast((languages, centroids, idf))  # a few rows per language
     rows = docs.drop("lang_pred", "score", "rejected")

@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.texts import record_batch
+from larder.llm.texts import ready_for_texts, record_batch
 from larder.llm.wordpieces import shared_tokenizer, subword_encoder
-from larder.session import ship_package, stored
+from larder.session import stored
 
 #: Pieces of one length are numbered in blocks of about so many rows.
 RANKED_TOGETHER = 50_000
@@ -173,7 +173,7 @@ def token_pieces(docs: DataFrame, capacity: int = 2048, tokenizer: str | None =
     empty and gives one piece of one token. ``with_ids`` adds the ids themselves.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_for_texts(spark)
     shared = shared_tokenizer(spark, tokenizer)
     fields = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
     schema = pa.schema(fields + [("ids", pa.list_(pa.int32()))] * with_ids)

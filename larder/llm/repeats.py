@@ -23,8 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.texts import blocks, range_hashes, raw_texts, record_batch
-from larder.session import ship_package, stored
+from larder.llm.texts import blocks, range_hashes, raw_texts, ready_for_texts, record_batch
+from larder.session import stored
 
 GRAM = 24
 _PLACE = np.uint64((1 << 28) - 1)
@@ -222,7 +222,7 @@ def repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """
     if length < GRAM + 8:
         raise ValueError(f"length must be at least {GRAM + 8} bytes")
-    ship_package(docs.sparkSession)
+    ready_for_texts(docs.sparkSession)
     texts = _texts(docs).where("doc_id is not null")
     shared = stored(_shared_anchors(texts, length), "shared-anchors")
     around = _surroundings(texts, shared, length).repartition("anchor").sortWithinPartitions("anchor", "doc_id")

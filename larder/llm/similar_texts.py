@@ -20,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.texts import raw_texts, record_batch, shingles
+from larder.llm.texts import raw_texts, ready_for_texts, record_batch, shingles
 from larder.operators.density import connected_components
-from larder.session import broadcast_if_small, ship_package, stored
+from larder.session import broadcast_if_small, stored
 
 CELLS = 1 << 20
 SLICE = 1 << 16
@@ -147,7 +147,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     doc_id have no component; rows that repeat one, with equal texts, are repeated in the result.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    ready_for_texts(spark)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     survey = stored(_survey(texts, words), "shingle-survey")
     sizes = survey.where("slice is null").select("doc_id", "n", "set_key")

@@ -7,6 +7,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from larder.session import ship_package
 
 #: Bytes that part words: space, tab, line feed, vertical tab, form feed and carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
@@ -38,6 +41,18 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return power, inverse
 
 
+def ready_for_texts(spark: SparkSession, rows: int = 1000) -> None:
+    """Prepares a session for Python work on whole texts.
+
+    Ships this package to the workers and, unless the user has chosen a number of rows for Arrow
+    batches, makes it ``rows``: texts are long, and Spark's default holds tens of megabytes.
+    """
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(rows))
+
+
 def raw_texts(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of a text column; null counts as empty."""
     return column.fill_null("").cast(pa.binary()).to_pylist()

@@ -47,8 +47,12 @@ def coordinate_backfill(matched: DataFrame, orders: DataFrame, locations: DataFr
 def gazetteer_fill(located: DataFrame, orders: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Orders lacking either coordinate look up 'name, New York, USA' in a gazetteer
     (query, latitude, longitude) and take both coordinates on a hit."""
-    names = orders.select("order_id", F.concat_ws(", ", F.col("restaurant_name"), F.lit("New York"), F.lit("USA")).alias("query"))
-    g = gazetteer.select("query", F.col("latitude").alias("_glat"), F.col("longitude").alias("_glon"))
+    text = F.concat_ws(", ", F.trim("restaurant_name"), F.lit("New York"), F.lit("USA"))
+    names = orders.select("order_id", F.lower(F.trim(text)).alias("query"))
+    # one place for each text in any case, so that orders never multiply
+    known = gazetteer.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    places = known.groupBy(F.lower(F.trim("query")).alias("query")).agg(F.min(F.struct("latitude", "longitude")).alias("_p"))
+    g = places.select("query", F.col("_p.latitude").alias("_glat"), F.col("_p.longitude").alias("_glon"))
     missing = F.col("latitude").isNull() | F.col("longitude").isNull()
     hit = F.col("_glat").isNotNull() & F.col("_glon").isNotNull()
     return (

@@ -133,17 +133,8 @@ def coordinate_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gazetteer_fill(spark: SparkSession, root: str) -> DataFrame:
-    """Orders still without coordinates looked up in a gazetteer of 'name, New York, USA'
-    entries, here built from the mapped locations' original names."""
-    loc = locations(spark, root)
-    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    gaz = (
-        loc.where(located)
-        .groupBy(F.concat_ws(", ", F.col("restaurant_name"), F.lit("New York"), F.lit("USA")).alias("query"))
-        .agg(F.min_by(F.struct("latitude", "longitude"), F.col("osm_id")).alias("_p"))
-        .select("query", "_p.latitude", "_p.longitude")
-    )
-    return dl.gazetteer_fill(located_orders(spark, root), orders(spark, root), gaz)
+    """Orders still without coordinates, looked up in the table of places by query text."""
+    return dl.gazetteer_fill(located_orders(spark, root), orders(spark, root), read_table(spark, root, "gazetteer"))
 
 
 def order_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 import tiktoken
 from pyspark import Broadcast
@@ -31,9 +32,12 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printed} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+@lru_cache(maxsize=2)
 def subword_encoder(definition: str):
     """A function from text to ids, several times as fast as the tokenizer itself.
 
+    Each worker process makes it once for all its tasks.
+
     Ids of a byte-level BPE vocabulary are in the order of its merges, so they serve as ranks.
     Text with a special token in it goes to the tokenizer.
     """

@@ -1,19 +1,20 @@
 """Product catalogue: cleaning, text features, TF-IDF similarity, baskets and rules.
 
-Similarity is computed on the sparse (item, term, weight) table: two items meet only
-through a shared term, so the work is the sum over terms of (items with the term)^2,
-not items^2. The vocabulary and the principal axes are bounded by the vocabulary
-size (1,000 terms) and are the only things that travel to every task.
+Texts become a sparse (item, term, weight) table. The nearest items come from products of
+blocks of vectors, so pairs are never shuffled; only ``cosine_pairs``, which returns them, makes
+every pair that shares a term. The vocabulary (1,000 terms) bounds what travels to every task.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.places import category_set
+from larder.session import stored
 
 # Diet keywords flagged in ingredient text, with their output columns.
 DIET_KEYWORDS = {
@@ -115,6 +116,44 @@ def cosine_pairs(weights: DataFrame) -> DataFrame:
     )
 
 
+def nearest_items(weights: DataFrame, n: int = 5, block_items: int = 2000) -> DataFrame:
+    """Candidates for the n nearest items of each: (src, dst, score), scores above 0 only.
+
+    Every item is compared with every other, but as products of matrices: items are dealt to
+    blocks, and a task that compares two blocks returns only the n best of the second for each
+    item of the first (ties by dst). So what is shuffled is items, once for each block, and
+    never pairs. Scores are rounded to 12 places, which makes the ties of equal texts real.
+    """
+    entries = F.collect_list(F.struct("term", "weight"))
+    vectors = weights.groupBy("code").agg(entries.alias("_e"))
+    vectors = stored(vectors.select("code", F.col("_e.term").alias("terms"), F.col("_e.weight").alias("weights")), "item-vectors")
+    blocks = max(1, -(-vectors.count() // block_items))
+    vectors = vectors.withColumn("own", F.pmod(F.xxhash64("code"), F.lit(blocks)).cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = vectors.withColumn("other", other).withColumnsRenamed({"own": "a", "other": "b"})
+    right = vectors.select(*[F.col(c).alias(c) for c in vectors.columns]).withColumn("other", other).withColumnsRenamed({"own": "b", "other": "a"})
+
+    def compare(src: pd.DataFrame, dst: pd.DataFrame) -> pd.DataFrame:
+        dst = dst.sort_values("code")
+        both = pd.concat([src, dst])
+        place, terms = pd.factorize(np.concatenate([*both["terms"], np.array([], dtype=object)]))
+        dense = np.zeros((len(both), len(terms)))
+        dense[np.repeat(np.arange(len(both)), both["terms"].map(len)), place] = np.concatenate([*both["weights"], []])
+        scores = np.round(dense[: len(src)] @ dense[len(src) :].T, 12)
+        from_codes, to_codes = src["code"].to_numpy(), dst["code"].to_numpy()
+        rows, found = np.arange(len(src)), []
+        if len(dst):
+            scores[from_codes[:, None] == to_codes[None, :]] = 0
+            for _ in range(min(n, len(dst))):
+                best = scores.argmax(axis=1)  # of equal scores the first, so the smallest code
+                found.append(pd.DataFrame({"src": from_codes, "dst": to_codes[best], "score": scores[rows, best]}))
+                scores[rows, best] = 0
+        found = pd.concat(found) if found else pd.DataFrame({"src": [], "dst": [], "score": []})
+        return found[found["score"] > 0]
+
+    return left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInPandas(compare, "src string, dst string, score double")
+
+
 def similar_items(pairs: DataFrame, item_rows: DataFrame, n: int = 5) -> DataFrame:
     """The n most similar other items per item (ties by dst); items short of n positive
     scores are filled with zero-score items in code order."""
@@ -256,8 +295,6 @@ def embed_products(texts: DataFrame, encoder=None, dims: int = 64) -> DataFrame:
     from pyspark.sql.functions import pandas_udf
     from pyspark.sql.types import ArrayType, FloatType
 
-    import pandas as pd
-
     def encode(batch: pd.Series) -> pd.Series:
         return pd.Series([list(map(float, v)) for v in encoder(batch)])
 
@@ -265,24 +302,15 @@ def embed_products(texts: DataFrame, encoder=None, dims: int = 64) -> DataFrame:
     return texts.select("code", udf("clean_text").alias("embedding"))
 
 
-def embedding_cosine_pairs(embeddings: DataFrame) -> DataFrame:
-    """Cosine of ordered item pairs over their embeddings, joined on non-zero dimensions."""
-    long = embeddings.select("code", F.posexplode("embedding").alias("dim", "value")).where(F.col("value") != 0)
-    norms = long.groupBy("code").agg(F.sqrt(F.sum(F.col("value") * F.col("value"))).alias("_norm"))
-    unit = long.join(norms, "code").select("code", "dim", (F.col("value") / F.col("_norm")).alias("w"))
-    a = unit.select(F.col("code").alias("src"), "dim", F.col("w").alias("_wa"))
-    b = unit.select(F.col("code").alias("dst"), "dim", F.col("w").alias("_wb"))
-    return (
-        a.join(b, "dim").where(F.col("src") != F.col("dst"))
-        .groupBy("src", "dst").agg(F.sum(F.col("_wa") * F.col("_wb")).alias("score"))
-    )
-
+def hybrid_weights(weights: DataFrame, embeddings: DataFrame) -> DataFrame:
+    """One vector per item whose products are the mean of the TF-IDF and the embedding cosine.
 
-def hybrid_pairs(tfidf_pairs: DataFrame, embedding_pairs: DataFrame) -> DataFrame:
-    """Mean of the TF-IDF and embedding cosines per pair (a missing score counts as 0),
-    averaged before any top-k is taken."""
-    t = tfidf_pairs.select("src", "dst", F.col("score").alias("_t"))
-    e = embedding_pairs.select("src", "dst", F.col("score").alias("_e"))
-    return t.join(e, ["src", "dst"], "full_outer").select(
-        "src", "dst", ((F.coalesce("_t", F.lit(0.0)) + F.coalesce("_e", F.lit(0.0))) / 2).alias("score")
-    ).where(F.col("score") > 0)
+    Both vectors have unit length; each is divided by the root of 2 and they are put end to end.
+    Embedding dimensions are named by number, which no term is. Returns (code, term, weight).
+    """
+    half = F.sqrt(F.lit(0.5))
+    norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    dense = embeddings.select("code", norm.alias("_norm"), F.posexplode("embedding").alias("_dim", "_x")).where("_x != 0")
+    return weights.select("code", "term", (F.col("weight") * half).alias("weight")).unionByName(
+        dense.select("code", F.col("_dim").cast("string").alias("term"), (F.col("_x") / F.col("_norm") * half).alias("weight"))
+    )

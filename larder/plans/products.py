@@ -80,7 +80,7 @@ def cosine_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_items(spark: SparkSession, root: str) -> DataFrame:
-    return prod.similar_items(prod.cosine_pairs(weights(spark, root)), item_rows(spark, root))
+    return prod.similar_items(prod.nearest_items(weights(spark, root)), item_rows(spark, root))
 
 
 def category_sets(spark: SparkSession, root: str) -> DataFrame:
@@ -111,5 +111,5 @@ def embed_products(spark: SparkSession, root: str) -> DataFrame:
 def hybrid_recommend(spark: SparkSession, root: str) -> DataFrame:
     """Top five products by the mean of TF-IDF cosine and embedding cosine."""
     t = texts(spark, root)
-    pairs = prod.hybrid_pairs(prod.cosine_pairs(prod.tfidf(t)), prod.embedding_cosine_pairs(prod.embed_products(t)))
-    return prod.similar_items(pairs, item_rows(spark, root))
+    vectors = prod.hybrid_weights(prod.tfidf(t), prod.embed_products(t))
+    return prod.similar_items(prod.nearest_items(vectors), item_rows(spark, root))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions.calendar import is_observed_holiday
 from larder.functions.places import schedule_columns
 from larder.functions.ranking import exact_quantiles, rank_bin, running_totals
-from larder.operators import density, evaluation, pricing
+from larder.operators import density, evaluation, pricing, products
 from larder.operators.names import _lcs, name_score
 from larder.sources.pos import pos_ingest
 
@@ -189,3 +189,35 @@ def test_checkpoint_folder_has_to_be_named(spark):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(bare)
     assert checkpoint_root(spark) == spark.sparkContext.getCheckpointDir()
+
+
+@pytest.mark.parametrize("block_items", [7, 2000])
+def test_nearest_items_match_a_dense_calculation(spark, block_items):
+    rng = np.random.default_rng(5)
+    dense = rng.integers(0, 3, size=(40, 6)) * (rng.random((40, 6)) < 0.5)
+    dense[10:20] = dense[0]  # ties: ten items with one text
+    dense[0, 0] = dense[10:20, 0] = 1
+    norms = np.linalg.norm(dense, axis=1)
+    unit = dense / np.where(norms == 0, 1, norms)[:, None]
+    codes = [f"c{k:02d}" for k in range(40)]
+    rows = [(codes[i], f"t{j}", float(unit[i, j])) for i in range(40) for j in range(6) if unit[i, j]]
+    items = spark.createDataFrame([(c, c.upper()) for c in codes], "code string, product_name string")
+    found = products.nearest_items(spark.createDataFrame(rows, "code string, term string, weight double"), block_items=block_items)
+    got = {(r.src, r.rank): (r.dst, r.dst_name, round(r.score, 9)) for r in products.similar_items(found, items).collect()}
+    cosine = np.round(unit @ unit.T, 12)
+    expected = {}
+    for i, src in enumerate(codes):
+        others = sorted((-cosine[i, j], codes[j]) for j in range(40) if j != i)[:5]
+        expected |= {(src, k + 1): (dst, dst.upper(), round(-score, 9) + 0.0) for k, (score, dst) in enumerate(others)}
+    assert got == expected
+
+
+def test_hybrid_vectors_give_the_mean_of_both_cosines(spark):
+    weights = spark.createDataFrame([("a", "x", 1.0), ("b", "x", 0.6), ("b", "y", 0.8)], "code string, term string, weight double")
+    dense = spark.createDataFrame([("a", [2.0, 0.0]), ("b", [1.0, 1.0]), ("c", [0.0, 0.0])], "code string, embedding array<float>")
+    found = {(r.src, r.dst): r.score for r in products.nearest_items(products.hybrid_weights(weights, dense)).collect()}
+    assert found == {pair: pytest.approx((0.6 + 0.5**0.5) / 2) for pair in (("a", "b"), ("b", "a"))}
+
+
+def test_nearest_items_of_an_empty_table(spark):
+    assert products.nearest_items(spark.createDataFrame([], "code string, term string, weight double")).count() == 0

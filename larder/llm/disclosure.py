@@ -1,18 +1,18 @@
-"""Finds personal data, and the words around it that give it away, and writes texts without them.
+"""Finds personal data, and the words in the same texts that give it away, and writes texts without them.
 
 Email addresses, IP addresses, payment cards and phone numbers have forms that patterns find.
-Other words can reveal them as well: a name that always stands beside the same address tells
-as much as the address itself. How much a word tells of an entity is the pointwise mutual
+Other words can reveal them as well: a name that always comes with the same address tells as
+much as the address itself, wherever in the text it stands. How much a word tells of an entity is the pointwise mutual
 information of the two over the corpus, as a share of all there is to know of the entity. Words
 above a first threshold are generalised, words above a second one removed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.session import stored
+from larder.session import broadcast_if_small, stored
 
 KINDS = ["email", "ip", "card", "phone"]
 # Possessive quantifiers and the look-behind leave the matches as they are: they only keep very
@@ -24,7 +24,9 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 WORD = r"\p{L}++(?:['’-]\p{L}++)*+"
-SPANS = "array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>"
+# an email address is one token, so that its parts don't count as words
+TOKEN = f"{PATTERNS['email']}|{WORD}"
+SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -64,73 +66,78 @@ def _valid(kind: str, value: Column) -> Column:
     return F.length(digits).between(8, 15) if kind == "phone" else F.lit(True)
 
 
-def personal_data(docs: DataFrame, reach: int = 80) -> DataFrame:
-    """doc_id and ``spans``: each match's kind, start, end, value and up to ``reach`` characters beside it."""
+def personal_data(docs: DataFrame) -> DataFrame:
+    """doc_id, text and ``spans``: the kind, start, end and value of each match; a null text counts as empty."""
     text = F.col("text")
 
     def of_kind(kind: str) -> Column:
         spans = F.filter(matches(text, PATTERNS[kind]), lambda s: _valid(kind, s["value"]))
-        return F.transform(
-            spans,
-            lambda s: F.struct(
-                F.lit(kind).alias("kind"),
-                s["start"].alias("start"),
-                s["end"].alias("end"),
-                s["value"].alias("value"),
-                F.substr(text, F.greatest(s["start"] - reach, F.lit(0)) + 1, F.least(s["start"], F.lit(reach))).alias("before"),
-                F.substr(text, s["end"] + 1, F.lit(reach)).alias("after"),
-            ),
-        )
+        return F.transform(spans, lambda s: F.struct(F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value")))
 
     digit = text.rlike("[0-9]")
     needed = {"email": text.contains("@"), "ip": digit, "card": digit, "phone": text.contains("+")}
     found = [F.when(needed[kind], of_kind(kind)).otherwise(F.array().cast(SPANS)) for kind in KINDS]
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return rows.select("doc_id", F.concat(*found).cast(SPANS).alias("spans"))
+    return rows.select("doc_id", "text", F.concat(*found).cast(SPANS).alias("spans"))
+
+
+def _copy(text: Column) -> Column:
+    """The same number for texts that are equal but for case and the width of white space."""
+    return F.xxhash64(F.regexp_replace(F.lower(F.trim(text)), r"\s+", " "))
+
+
+def _terms(text: Column) -> Column:
+    """The distinct words of a text in lower case, without those inside email addresses."""
+    found = F.when(text.contains("@"), F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))).otherwise(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+    return F.array_distinct(F.transform(F.filter(found, lambda w: ~w.contains("@")), F.lower))
+
+
+def _places(texts: DataFrame) -> DataFrame:
+    """Every word of ``texts`` (row, doc_id, copy, text) with its start: doc_id, copy, start, word."""
+    # running sums over rows stay linear in the length of a text, which growing an array would not
+    tokens = F.arrays_zip(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0)).alias("word"), F.transform(F.split("text", TOKEN, -1), F.length).alias("gap"))
+    each = texts.select("row", "doc_id", "copy", F.posexplode(tokens).alias("k", "t")).select("row", "doc_id", "copy", "k", "t.word", "t.gap").where("word is not null")
+    so_far = F.sum(F.col("gap") + F.length("word")).over(Window.partitionBy("row").orderBy("k").rowsBetween(Window.unboundedPreceding, 0))
+    return each.select("doc_id", "copy", (so_far - F.length("word")).cast("int").alias("start"), "word").where(~F.col("word").contains("@"))
 
 
 def disclosing_words(docs: DataFrame, found: DataFrame, support: int = 3, threshold: float = 0.6) -> DataFrame:
-    """Words beside personal data that reveal it: doc_id, start, end, word, disclosure (up to 1).
+    """Words that reveal personal data of their document: doc_id, start, end, word, disclosure (up to 1).
 
-    A word counts as evidence only where it stands beside the same entity in at least
-    ``support`` different surroundings, so copies of one text prove nothing.
+    ``found`` has row, doc_id, copy, spans, and the text where there are spans. Every word of a
+    document counts as standing with every entity in it, and each of its places is returned.
+    Copies of a text count once, and a word counts as evidence only where it shares at least
+    ``support`` texts with the entity.
     """
-    spans = found.where(F.size("spans") > 0).select("doc_id", F.explode("spans").alias("s"))
-    # a word that the edge of the surroundings may have cut is left out
-    left = F.transform(
-        matches(F.regexp_replace("s.before", r"^\S+", ""), WORD),
-        lambda w: F.struct(
-            (F.col("s.start") - F.length(F.regexp_replace("s.before", r"^\S+", "")) + w["start"]).alias("start"), w["value"].alias("word")
-        ),
-    )
-    right = F.transform(
-        matches(F.regexp_replace("s.after", r"\S+$", ""), WORD),
-        lambda w: F.struct((F.col("s.end") + w["start"]).alias("start"), w["value"].alias("word")),
-    )
-    around = F.xxhash64("s.before", "s.after").alias("around")
+    holding = found.where(F.size("spans") > 0)
     entity = F.concat_ws(":", "s.kind", "s.value").alias("entity")
-    beside = spans.select("doc_id", entity, around, F.explode(F.concat(left, right)).alias("w")).select(
-        "doc_id", "entity", "around", "w.start", "w.word", F.lower("w.word").alias("term")
-    )
-    together = beside.groupBy("entity", "term").agg(F.countDistinct("around").alias("n_both")).where(F.col("n_both") >= support)
-    together = stored(together, "words-beside-entities")
-    terms = together.select("term").distinct()
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
-    with_term = words.join(terms, "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    with_entity = spans.groupBy(entity).agg(F.countDistinct(around).alias("n_entity"))
-    n = docs.count()
+    held = holding.select("copy", F.explode("spans").alias("s")).select("copy", entity).distinct()
+    # entities that the same texts hold have the same counts, so they are counted as one
+    alike = F.xxhash64(F.count("*"), F.bit_xor(F.xxhash64("copy")), F.min("copy"), F.max("copy")).alias("holders")
+    by_entity = held.groupBy("entity").agg(alike, F.count("*").alias("n_entity"))
+    holders = held.join(by_entity, "entity").select("copy", "holders", "n_entity").distinct()
+    terms = holding.select("copy", "text").dropDuplicates(["copy"]).select("copy", F.explode(_terms(F.col("text"))).alias("term"))
+    pairs = stored(terms.join(holders, "copy"), "words-with-entities")
+    together = pairs.groupBy("holders", "n_entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
+
+    again = stored(found.groupBy("copy").agg(F.count("*").alias("copies")).where("copies > 1"), "copied-texts")
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    once = docs.select(_copy(text).alias("copy"), text.alias("text")).join(broadcast_if_small(again), "copy", "left")
+    words = once.select((1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode(_terms(F.col("text"))).alias("term"))
+    with_term = words.groupBy("term").agg(F.round(F.sum("part")).alias("n_term"))
+    n = found.select("copy").distinct().count()
     mutual = F.log(F.lit(float(n)) * F.col("n_both") / (F.col("n_entity") * F.greatest("n_term", "n_both")))
     whole = F.log(F.greatest(F.lit(float(n)) / F.col("n_entity"), F.lit(1.0 + 1e-9)))
     telling = (
         together.join(with_term, "term")
-        .join(with_entity, "entity")
-        .select("entity", "term", F.round(F.least(mutual / whole, F.lit(1.0)), 6).alias("disclosure"))
+        .select("holders", "term", F.round(F.least(mutual / whole, F.lit(1.0)), 6).alias("disclosure"))
         .where(F.col("disclosure") >= threshold)
     )
+    revealing = pairs.join(telling, ["holders", "term"]).groupBy("copy", "term").agg(F.max("disclosure").alias("disclosure"))
     return (
-        beside.join(telling, ["entity", "term"])
-        .groupBy("doc_id", "start", "word")
-        .agg(F.max("disclosure").alias("disclosure"))
+        _places(holding)
+        .withColumn("term", F.lower("word"))
+        .join(revealing, ["copy", "term"])
         .select("doc_id", "start", (F.col("start") + F.length("word")).alias("end"), "word", "disclosure")
     )
 
@@ -141,11 +148,13 @@ def private_spans(docs: DataFrame, support: int = 3, threshold: float = 0.6) ->
     One row per document, with empty arrays where there is nothing; null texts count as empty.
     Terms are arrays of start, end, word and disclosure. Rows that repeat a doc_id share its terms.
     """
-    found = stored(personal_data(docs), "personal-data")
+    text = F.when(F.size("spans") > 0, F.col("text")).alias("text")
+    found = personal_data(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", _copy(F.col("text")).alias("copy"), "spans", text)
+    found = stored(found, "personal-data")
     words = disclosing_words(docs, found, support, threshold)
     terms = words.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "word", "disclosure"))).alias("terms"))
     none = F.array().cast("array<struct<start:int,end:int,word:string,disclosure:double>>")
-    return found.join(terms, "doc_id", "left").withColumn("terms", F.coalesce("terms", none))
+    return found.select("doc_id", "spans").join(terms, "doc_id", "left").withColumn("terms", F.coalesce("terms", none))
 
 
 def sanitised(docs: DataFrame, spans: DataFrame, remove_from: float = 0.9) -> DataFrame:

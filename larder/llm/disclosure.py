@@ -101,13 +101,14 @@ def _places(texts: DataFrame) -> DataFrame:
     return each.select("doc_id", "copy", (so_far - F.length("word")).cast("int").alias("start"), "word").where(~F.col("word").contains("@"))
 
 
-def disclosing_words(docs: DataFrame, found: DataFrame, support: int = 3, threshold: float = 0.6) -> DataFrame:
+def disclosing_words(docs: DataFrame, found: DataFrame, threshold: float = 0.6) -> DataFrame:
     """Words that reveal personal data of their document: doc_id, start, end, word, disclosure (up to 1).
 
     ``found`` has row, doc_id, copy, spans, and the text where there are spans. Every word of a
     document counts as standing with every entity in it, and each of its places is returned.
-    Copies of a text count once, and a word counts as evidence only where it shares at least
-    ``support`` texts with the entity.
+    Copies of a text count once. How likely a word is beside an entity is estimated as if one more
+    text had the entity and held the word as often as texts do on average, so an entity that
+    only one text has gets words too, with a lower disclosure than one that many texts confirm.
     """
     holding = found.where(F.size("spans") > 0)
     entity = F.concat_ws(":", "s.kind", "s.value").alias("entity")
@@ -118,7 +119,7 @@ def disclosing_words(docs: DataFrame, found: DataFrame, support: int = 3, thresh
     holders = held.join(by_entity, "entity").select("copy", "holders", "n_entity").distinct()
     terms = holding.select("copy", "text").dropDuplicates(["copy"]).select("copy", F.explode(_terms(F.col("text"))).alias("term"))
     pairs = stored(terms.join(holders, "copy"), "words-with-entities")
-    together = pairs.groupBy("holders", "n_entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= support)
+    together = pairs.groupBy("holders", "n_entity", "term").agg(F.count("*").alias("n_both"))
 
     again = stored(found.groupBy("copy").agg(F.count("*").alias("copies")).where("copies > 1"), "copied-texts")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -126,7 +127,8 @@ def disclosing_words(docs: DataFrame, found: DataFrame, support: int = 3, thresh
     words = once.select((1 / F.coalesce("copies", F.lit(1))).alias("part"), F.explode(_terms(F.col("text"))).alias("term"))
     with_term = words.groupBy("term").agg(F.round(F.sum("part")).alias("n_term"))
     n = found.select("copy").distinct().count()
-    mutual = F.log(F.lit(float(n)) * F.col("n_both") / (F.col("n_entity") * F.greatest("n_term", "n_both")))
+    usual = F.greatest("n_term", "n_both") / F.lit(float(n))
+    mutual = F.log((F.col("n_both") + usual) / (F.col("n_entity") + 1) / usual)
     whole = F.log(F.greatest(F.lit(float(n)) / F.col("n_entity"), F.lit(1.0 + 1e-9)))
     telling = (
         together.join(with_term, "term")
@@ -142,7 +144,7 @@ def disclosing_words(docs: DataFrame, found: DataFrame, support: int = 3, thresh
     )
 
 
-def private_spans(docs: DataFrame, support: int = 3, threshold: float = 0.6) -> DataFrame:
+def private_spans(docs: DataFrame, threshold: float = 0.6) -> DataFrame:
     """All that is to be hidden: doc_id, ``spans`` (personal data) and ``terms`` (words that reveal it).
 
     One row per document, with empty arrays where there is nothing; null texts count as empty.
@@ -151,7 +153,7 @@ def private_spans(docs: DataFrame, support: int = 3, threshold: float = 0.6) ->
     text = F.when(F.size("spans") > 0, F.col("text")).alias("text")
     found = personal_data(docs).select(F.monotonically_increasing_id().alias("row"), "doc_id", _copy(F.col("text")).alias("copy"), "spans", text)
     found = stored(found, "personal-data")
-    words = disclosing_words(docs, found, support, threshold)
+    words = disclosing_words(docs, found, threshold)
     terms = words.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end", "word", "disclosure"))).alias("terms"))
     none = F.array().cast("array<struct<start:int,end:int,word:string,disclosure:double>>")
     return found.select("doc_id", "spans").join(terms, "doc_id", "left").withColumn("terms", F.coalesce("terms", none))

@@ -1,4 +1,4 @@
-"""Each operator over the whole ``documents`` table of a folder, as one named job.
+"""Each operator over a whole table of a folder (mostly ``documents``), as one named job.
 
 The jobs take (spark, folder) and return a DataFrame. They add nothing but the columns by
 which their results can be compared from one run to the next.
@@ -6,10 +6,27 @@ which their results can be compared from one run to the next.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, disclosure, exact_copies, language, licences, packing, repeats, scoring, sharding, similar_texts
+from larder.llm import (
+    decontamination,
+    disclosure,
+    exact_copies,
+    language,
+    licences,
+    packing,
+    repeats,
+    scoring,
+    search,
+    sharding,
+    similar_texts,
+    vector_codes,
+    warc,
+)
+from larder.session import broadcast_if_small, scratch_path, stored
 from larder.sources.tables import read_table
 
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
@@ -84,3 +101,33 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in training sequences of 2048 tokens."""
     return packing.pack_documents(documents(spark, folder))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match each item of the ``benchmark`` table."""
+    items = read_table(spark, folder, "benchmark").select(F.col("item_id").alias("id"), "text")
+    return search.top_documents(documents(spark, folder), items).withColumnRenamed("id", "item_id")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 numbers of codebook entries, with its error and that of all with its label."""
+    rows = read_table(spark, folder, "embeddings")
+    books = vector_codes.fit(rows)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = stored(vector_codes.encode(rows, books), "vector-codes")
+    totals = stored(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors").withColumnRenamed("label", "of")
+    named = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    joined = coded.join(broadcast_if_small(totals), F.col("label").eqNullSafe(F.col("of")))
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(named).alias("codebooks_sha256"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as the archive has it, after writing all ``pages`` to WARC files and reading these."""
+    path = scratch_path(spark, "archive")
+    warc.write_archive(read_table(spark, folder, "pages"), path)
+    found = warc.read_archive(spark, path)
+    digest = F.when(F.col("record_type") == "revisit", F.col("payload_digest")).otherwise(warc.payload_digest(F.col("payload")))
+    return found.select(
+        warc.page_number("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", warc.page_number("refers_to").alias("refers_to")
+    )

@@ -85,9 +85,12 @@ def range_hashes(joined: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes
     return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
-def word_hashes(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word starts, and a 64-bit hash of its bytes with A-Z lower-cased."""
-    space = _IS_SPACE[joined]
+def word_hashes(joined: np.ndarray, apart: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and a 64-bit hash of its bytes with A-Z lower-cased.
+
+    ``apart`` says for each of the 256 bytes whether it parts words; a line feed must.
+    """
+    space = apart[joined]
     word = ~space
     starts = np.flatnonzero(word & np.concatenate([[True], space[:-1]]))
     ends = np.flatnonzero(space & np.concatenate([[False], word[:-1]]))

@@ -15,6 +15,7 @@ wherever Spark can read, and tasks hold a few megabytes or one record at a time.
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -211,23 +212,25 @@ def _records(pieces: DataFrame, entries: DataFrame) -> DataFrame:
     shared = pieces.sparkSession.sparkContext.broadcast(places)
     schema = pa.schema([("file", pa.int64()), ("share", pa.int64()), ("part", pa.int32()), ("record", pa.binary())])
 
-    def read(batches):
+    def read(batches, whole):
         rows, size = [], 0
         for row in _fragments(batches, shared.value):
-            rows.append(row)
-            size += len(row[-1])
+            if (row[2] == 0) == whole:
+                rows.append(row)
+                size += len(row[-1])
             if size > BATCH_BYTES:
                 yield record_batch(schema, *zip(*rows))
                 rows, size = [], 0
         if rows:
             yield record_batch(schema, *zip(*rows))
 
-    found = stored(pieces.mapInArrow(read, "file long, share long, part int, record binary"), "archive-records")
-    cut = found.where("part > 0")
+    # the archives are read once for each, which costs less than a second copy of them would
+    columns = "file long, share long, part int, record binary"
+    found, cut = (pieces.mapInArrow(partial(read, whole=whole), columns) for whole in (True, False))
     begun = F.sum((F.col("part") == 2).cast("long")).over(Window.partitionBy("file").orderBy("share", "part"))
     parts = F.array_sort(F.collect_list(F.struct("share", "part", F.col("record").cast("string").alias("text"))))
     joined = cut.withColumn("begun", begun).where("begun > 0").groupBy("file", "begun").agg(F.array_join(parts["text"], GAP.decode()).alias("record"))
-    return found.where("part = 0").select("record").unionByName(joined.select(F.col("record").cast("binary").alias("record")))
+    return found.select("record").unionByName(joined.select(F.col("record").cast("binary").alias("record")))
 
 
 def _value(head: str, name: str) -> Column:

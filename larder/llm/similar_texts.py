@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.texts import raw_texts, ready_for_texts, record_batch, shingles
 from larder.operators.density import connected_components
-from larder.session import broadcast_if_small, stored
+from larder.session import broadcast_if_small, passing_tables, stored
 
 CELLS = 1 << 20
 SLICE = 1 << 16
@@ -35,8 +35,12 @@ def _sets(column: pa.Array, words: int):
 
 
 def _survey(docs: DataFrame, words: int) -> DataFrame:
-    """For each document the size of its set and a 128-bit key; and slices of the counts by cell."""
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("set_key", pa.binary()), ("slice", pa.int32()), ("counts", pa.binary())])
+    """For each document the size of its set, those of four parts of it in ``spread``, and a 128-bit key.
+
+    Further rows are slices of the counts by cell.
+    """
+    columns = "doc_id long, n long, spread long, set_key binary, slice int, counts binary"
+    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("spread", pa.int64()), ("set_key", pa.binary()), ("slice", pa.int32()), ("counts", pa.binary())])
 
     def read(batches):
         counts, waiting, size = np.zeros(CELLS, dtype="<i4"), [], 0
@@ -45,22 +49,22 @@ def _survey(docs: DataFrame, words: int) -> DataFrame:
             for own in _sets(batch["text"], words):
                 # two sums of well-mixed hashes name the set, whatever the order
                 key = np.array([own.sum(dtype=np.uint64), (own * (own >> np.uint64(32) | np.uint64(1))).sum(dtype=np.uint64)])
-                rows.append((len(own), key.tobytes()))
+                parts = np.minimum(np.bincount((own >> np.uint64(62)).astype(np.intp), minlength=4), 0x7FFF)
+                rows.append((len(own), int(parts @ [1, 1 << 16, 1 << 32, 1 << 48]), key.tobytes()))
                 waiting.append((own >> np.uint64(44)).astype(np.int32))
                 size += len(own)
                 if size > CELLS:
                     counts += np.bincount(np.concatenate(waiting), minlength=CELLS).astype("<i4")
                     waiting, size = [], 0
             if rows:
-                n, keys = zip(*rows)
-                yield record_batch(schema, batch["doc_id"], n, keys, [None] * len(n), [None] * len(n))
+                yield record_batch(schema, batch["doc_id"], *zip(*rows), [None] * len(rows), [None] * len(rows))
         if waiting:
             counts += np.bincount(np.concatenate(waiting), minlength=CELLS).astype("<i4")
         for k in range(0, CELLS, SLICE):
             if (part := counts[k : k + SLICE]).any():
-                yield record_batch(schema, [None], [None], [None], [k // SLICE], [zlib.compress(part.tobytes(), 1)])
+                yield record_batch(schema, [None], [None], [None], [None], [k // SLICE], [zlib.compress(part.tobytes(), 1)])
 
-    return docs.mapInArrow(read, "doc_id long, n long, set_key binary, slice int, counts binary")
+    return docs.mapInArrow(read, columns)
 
 
 def _ranks(survey: DataFrame) -> np.ndarray:
@@ -84,9 +88,9 @@ def _ranks(survey: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, ranks: np.ndarray, words: int, percent: int) -> DataFrame:
-    """Each document's rarest shingles in order, and in ``spread`` the sizes of four parts of its set."""
+    """Each document's rarest shingles in order."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)  # CELLS entries
-    schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("spread", pa.int64()), ("prefix", pa.list_(pa.int64()))])
+    schema = pa.schema([("doc_id", pa.int64()), ("prefix", pa.list_(pa.int64()))])
 
     def read(batches):
         ranks = shared.value
@@ -95,12 +99,11 @@ def _prefixes(docs: DataFrame, ranks: np.ndarray, words: int, percent: int) -> D
             for own in _sets(batch["text"], words):
                 size = len(own) + (-percent * len(own) // 100) + 1 if len(own) else 0
                 first = np.argsort(ranks[(own >> np.uint64(44)).astype(np.intp)], kind="stable")[:size]
-                parts = np.minimum(np.bincount((own >> np.uint64(62)).astype(np.intp), minlength=4), 0x7FFF)
-                rows.append((len(own), int(parts @ [1, 1 << 16, 1 << 32, 1 << 48]), own[first].view(np.int64)))
+                rows.append(own[first].view(np.int64))
             if rows:
-                yield record_batch(schema, batch["doc_id"], *zip(*rows))
+                yield record_batch(schema, batch["doc_id"], rows)
 
-    return docs.mapInArrow(read, "doc_id long, n long, spread long, prefix array<long>")
+    return docs.mapInArrow(read, "doc_id long, prefix array<long>")
 
 
 def _full_sets(docs: DataFrame, words: int) -> DataFrame:
@@ -127,15 +130,49 @@ def _possible(percent: int) -> Column:
 
 def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets have an intersection of ``percent`` of their union or more."""
-    pairs = stored(pairs, "candidate-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-    found = texts.join(broadcast_if_small(wanted), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(_full_sets(found, words), "shingle-sets")
-    a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    compared = pairs.join(a, "a").join(b, "b").select("a", "b", both.alias("both"), (F.size("of_a") + F.size("of_b") - both).alias("either"))
-    return compared.where(F.col("both") * 100 >= percent * F.col("either")).select("a", "b")
+    with passing_tables(texts.sparkSession) as keep:
+        pairs = keep(pairs, "candidate-pairs")
+        wanted = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
+        sets = keep(_full_sets(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi"), words), "shingle-sets")
+        a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
+        b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
+        both = F.size(F.array_intersect("of_a", "of_b"))
+        compared = pairs.join(a, "a").join(b, "b").select("a", "b", both.alias("both"), (F.size("of_a") + F.size("of_b") - both).alias("either"))
+        return stored(compared.where(F.col("both") * 100 >= percent * F.col("either")).select("a", "b"), "links")
+
+
+def _linked(texts: DataFrame, prefixes: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The group of each document that shares a shingle of its prefix: doc_id and the group's smallest, label."""
+    spark = texts.sparkSession
+    with passing_tables(spark) as keep:
+        postings = prefixes.select("doc_id", F.posexplode("prefix").alias("at", "shingle"))
+        met = keep(postings.withColumn("met", F.expr("count(*) over (partition by shingle)")).where("met > 1").drop("met"), "shared-shingles")
+        # how much of a document's prefix others share: a text is more typical than its altered copies
+        members = keep(met.groupBy("doc_id").agg(F.count("*").alias("typical")).join(sizes, "doc_id"), "members")
+        groups = members.withColumn("label", F.col("doc_id"))
+        links = spark.createDataFrame([], "a long, b long")
+        for last in [False] * STAR_ROUNDS + [True]:
+            labelled = met.join(groups, "doc_id")
+            apart = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+            open_ = labelled.join(apart.select("shingle"), "shingle", "left_semi")
+            if last:
+                pairs = open_.alias("a").join(open_.alias("b"), "shingle").where(F.col("a.label") < F.col("b.label")).where(_possible(percent))
+                pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+            else:
+                centre = open_.groupBy("shingle").agg(
+                    F.max_by(F.struct("doc_id", "n", "spread", "at", "label"), F.struct("typical", -F.col("doc_id"))).alias("c")
+                )
+                pairs = open_.alias("b").join(centre.select("shingle", "c.*").alias("a"), "shingle").where("a.label != b.label").where(_possible(percent))
+                # of the typical texts that it meets, each document is compared with the one it meets most
+                pairs = pairs.groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).agg(F.count("*").alias("met"))
+                pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("met", -F.col("a"))).alias("a")).select("a", "b")
+            found = _verified(pairs, texts, words, percent)
+            links = links.unionByName(found)
+            if not found.isEmpty():
+                ids = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+                grouped = connected_components(links, ids).withColumnRenamed("id", "doc_id")
+                groups = members.join(grouped, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+        return stored(groups.select("doc_id", "label"), "linked-texts")
 
 
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -146,44 +183,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFr
     one, made of all of them; a null, empty or blank text has none and no links. Rows without a
     doc_id have no component; rows that repeat one, with equal texts, are repeated in the result.
     """
-    spark = docs.sparkSession
-    ready_for_texts(spark)
+    ready_for_texts(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     survey = stored(_survey(texts, words), "shingle-survey")
-    sizes = survey.where("slice is null").select("doc_id", "n", "set_key")
+    sizes = survey.where("slice is null")
     classes = stored(sizes.where("n > 0 and doc_id is not null").groupBy("set_key").agg(F.min("doc_id").alias("first")), "equal-sets")
 
     firsts = classes.select(F.col("first").alias("doc_id"))
-    prefixes = _prefixes(texts, _ranks(survey), words, percent).join(broadcast_if_small(firsts), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    postings = prefixes.select("doc_id", "n", "spread", F.posexplode("prefix").alias("at", "shingle"))
-    met = postings.withColumn("met", F.expr("count(*) over (partition by shingle)")).where("met > 1").drop("met")
-    met = stored(met, "shared-shingles")
-
-    # how much of a document's prefix others share: a text is more typical than its altered copies
-    typical = met.groupBy("doc_id").agg(F.count("*").alias("typical"))
-    groups = typical.select("doc_id", F.col("doc_id").alias("label"))
-    links = spark.createDataFrame([], "a long, b long")
-    for last in [False] * STAR_ROUNDS + [True]:
-        labelled = met.join(groups, "doc_id")
-        apart = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
-        open_ = labelled.join(apart.select("shingle"), "shingle", "left_semi")
-        if last:
-            pairs = open_.alias("a").join(open_.alias("b"), "shingle").where(F.col("a.label") < F.col("b.label")).where(_possible(percent))
-            pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-        else:
-            centre = open_.join(typical, "doc_id").groupBy("shingle").agg(
-                F.max_by(F.struct("doc_id", "n", "spread", "at", "label"), F.struct("typical", -F.col("doc_id"))).alias("c")
-            )
-            pairs = open_.alias("b").join(centre.select("shingle", "c.*").alias("a"), "shingle").where("a.label != b.label").where(_possible(percent))
-            # of the typical texts that it meets, each document is compared with the one it meets most
-            pairs = pairs.groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).agg(F.count("*").alias("met"))
-            pairs = pairs.groupBy("b").agg(F.max_by("a", F.struct("met", -F.col("a"))).alias("a")).select("a", "b")
-        found = stored(_verified(pairs, texts, words, percent), "links")
-        links = links.unionByName(found)
-        if not found.isEmpty():
-            linked = links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-            grouped = connected_components(links, linked).withColumnRenamed("id", "doc_id")
-            groups = groups.select("doc_id").join(grouped, "doc_id", "left").select("doc_id", F.coalesce("label", "doc_id").alias("label"))
+    compared = texts.join(broadcast_if_small(firsts), "doc_id", "left_semi")
+    if not sizes.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        compared = compared.dropDuplicates(["doc_id"])  # shuffles whole texts
+    groups = _linked(compared, _prefixes(compared, _ranks(survey), words, percent), sizes.select("doc_id", "n", "spread").dropDuplicates(["doc_id"]), words, percent)
     joined = classes.join(groups.withColumnRenamed("doc_id", "first"), "first", "left").select("set_key", F.coalesce("label", "first").alias("component"))
     return sizes.join(joined, "set_key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc_id")).alias("component_id")

@@ -85,8 +85,10 @@ def fit(labelled: DataFrame, clusters: int = 4, per_language: int = 800) -> tupl
     """Languages, centroids and IDF from ``labelled`` rows (doc_id, text, lang), null languages left out.
 
     The IDF comes from all rows. The centroids are fitted on about ``per_language`` rows of each
-    language, drawn by a hash of doc_id and text.
+    language, drawn by a hash of doc_id and text. Without a labelled text that has letters, no
+    language is learnt.
     """
+    ready_for_texts(labelled.sparkSession)
     rows = labelled.where("lang is not null and text is not null").select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string"))
     total = document_counts(rows)
     idf = np.log((1 + total[-1]) / (1 + total[:-1])) + 1
@@ -112,7 +114,7 @@ def fit(labelled: DataFrame, clusters: int = 4, per_language: int = 800) -> tupl
         counts[np.frombuffer(r["bins"], dtype="<u2")] = np.frombuffer(r["counts"], dtype="<f4")
         if counts.any():
             sample.setdefault(r["lang"], []).append(_vectors(counts, idf).astype(np.float32))
-    languages, centroids = [], []
+    languages, centroids = [], [np.zeros((0, BINS), dtype=np.float32)]
     for lang in sorted(sample):
         own = _clusters(np.array(sample[lang]), clusters)
         languages += [lang] * len(own)

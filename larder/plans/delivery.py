@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import delivery as dl
 from larder.operators import evaluation as ev
 from larder.operators import profile
+from larder.operators.attribution import feature_attribution as explained
+from larder.session import stored
 from larder.sources.tables import read_table
 
 NUMERIC_DELIVERY = ["cost_of_the_order", "food_preparation_time", "delivery_time"]
@@ -300,28 +307,74 @@ def delivery_model_rows(spark: SparkSession, root: str) -> DataFrame:
     return filled.select("order_id", "split", F.col("delivery_time").alias("label"), *DELIVERY_FEATURES).checkpoint()
 
 
+def tree_learners() -> dict:
+    """The tree models that are compared, and that the stacked model rests on."""
+    settings = {"seed": 42, "labelCol": "label"}
+    return {
+        "random_forest": RandomForestRegressor(numTrees=200, maxDepth=10, **settings),
+        "gbt_shallow": GBTRegressor(maxDepth=4, stepSize=0.1, maxIter=200, **settings),
+        "gbt_deep": GBTRegressor(maxDepth=6, stepSize=0.05, maxIter=300, **settings),
+    }
+
+
+def fitted(spark: SparkSession, jobs: dict, at_once: int = 8) -> dict:
+    """Fits learners side by side: ``jobs`` has a (learner, rows) for each name.
+
+    A fit is many short steps, most of which leave the cluster idle.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        waiting = {name: pool.submit(inheritable_thread_target(spark)(learner.fit), rows) for name, (learner, rows) in jobs.items()}
+        return {name: job.result() for name, job in waiting.items()}
+
+
+def assembled(rows: DataFrame) -> DataFrame:
+    """Rows as learners take them, kept in memory since each fit reads them many times."""
+    return VectorAssembler(inputCols=DELIVERY_FEATURES, outputCol="features").transform(rows).persist()
+
+
+def stacked_predictions(data: DataFrame, folds: int = 5) -> tuple[dict, DataFrame]:
+    """The tree models fitted on all training rows, and the stacked model's predictions for test rows.
+
+    A ridge regression (penalty 1) on scaled predictions of the tree models plus the raw features.
+    What it learns from are predictions for rows that the models haven't seen. Folds are a hash of the
+    order id, so they are repeatable and need no sort.
+    """
+    spark, train = data.sparkSession, data.where("split = 'train'")
+    fold = F.pmod(F.xxhash64(F.lit(7), F.col("order_id")), F.lit(folds))
+    jobs = {(k, name): (learner, train.where(fold != k)) for k in range(folds) for name, learner in tree_learners().items()}
+    models = fitted(spark, jobs | {(None, name): (learner, train) for name, learner in tree_learners().items()})
+    names = list(tree_learners())
+
+    def predicted(rows: DataFrame, k: int | None) -> DataFrame:
+        for name in names:
+            rows = models[k, name].transform(rows).withColumnRenamed("prediction", f"p_{name}")
+        return rows
+
+    seen = predicted(train.where(fold == 0), 0)
+    for k in range(1, folds):
+        seen = seen.unionByName(predicted(train.where(fold == k), k))
+    assemble = VectorAssembler(inputCols=[f"p_{n}" for n in names] + DELIVERY_FEATURES, outputCol="_raw")
+    seen = stored(assemble.transform(seen).select("order_id", "label", "_raw"), "stack-training")
+    scaler = StandardScaler(inputCol="_raw", outputCol="_stack", withMean=True, withStd=True).fit(seen)
+    ridge = LinearRegression(featuresCol="_stack", labelCol="label", regParam=1.0 / max(seen.count(), 1), elasticNetParam=0.0, standardization=False)
+    unseen = assemble.transform(predicted(data.where("split = 'test'"), None))
+    out = ridge.fit(scaler.transform(seen)).transform(scaler.transform(unseen))
+    return {name: models[None, name] for name in names}, out.select("order_id", "split", "label", "prediction")
+
+
 def delivery_time_models(spark: SparkSession, root: str) -> DataFrame:
-    """Train-mean baseline, a forest and two boosted models on the 80/20 split; regression
+    """Train-mean baseline, a forest, two boosted models and a stacked one on the 80/20 split; regression
     metrics per model and split, and on-time classification metrics on the test rows."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-
-    rows = delivery_model_rows(spark, root)
-    data = VectorAssembler(inputCols=DELIVERY_FEATURES, outputCol="features").transform(rows)
-    train = data.where(F.col("split") == "train")
-    learners = {
-        "random_forest": RandomForestRegressor(numTrees=200, maxDepth=10, seed=42, labelCol="label"),
-        "gbt_shallow": GBTRegressor(maxDepth=4, stepSize=0.1, maxIter=40, seed=42, labelCol="label"),
-        "gbt_deep": GBTRegressor(maxDepth=6, stepSize=0.05, maxIter=40, seed=42, labelCol="label"),
-    }
-    mean = train.agg(F.avg("label").alias("prediction"))
-    preds = data.crossJoin(F.broadcast(mean)).select("order_id", "split", "label", "prediction", F.lit("mean_baseline").alias("model"))
-    for name, learner in learners.items():
-        fitted = learner.fit(train)
-        preds = preds.unionByName(
-            fitted.transform(data).select("order_id", "split", "label", "prediction", F.lit(name).alias("model"))
-        )
-    preds = preds.select("model", "split", F.col("label").alias("y"), F.col("prediction").alias("yhat")).checkpoint()
+    data = assembled(delivery_model_rows(spark, root))
+    models, stacked = stacked_predictions(data)
+    mean = data.where("split = 'train'").agg(F.avg("label").alias("prediction"))
+    named = {"mean_baseline": data.crossJoin(F.broadcast(mean)), "stacked_model": stacked} | {n: m.transform(data) for n, m in models.items()}
+    preds = None
+    for name, rows in named.items():
+        part = rows.select(F.lit(name).alias("model"), "split", F.col("label").alias("y"), F.col("prediction").alias("yhat"))
+        preds = part if preds is None else preds.unionByName(part)
+    preds = stored(preds, "delivery-predictions")
+    data.unpersist()
     reg = ev.regression_metrics(preds, by=["model", "split"]).select("model", "split", "mae", "rmse", "r2")
     test = preds.where(F.col("split") == "test")
     cls = ev.confusion_metrics(test).join(ev.roc_pr(test), "model").withColumn("split", F.lit("test"))
@@ -331,48 +384,19 @@ def delivery_time_models(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stacked_model(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
-    """Ridge regression (penalty 1) on scaled out-of-fold base-model predictions plus the
-    raw features, predicting delivery minutes for each test order.
+def stacked_model(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery minutes of each test order as the stacked model predicts them."""
+    return stacked_predictions(assembled(delivery_model_rows(spark, root)))[1].select("order_id", "prediction")
+
+
+def feature_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """What each of the nine features adds to each test order's predicted delivery time.
 
-    Folds are a hash of the order id, so they are repeatable and need no sort.
+    Explains the tree model with the lowest mean absolute error on the test orders.
     """
-    from pyspark.ml.feature import StandardScaler, VectorAssembler
-    from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-
-    rows = delivery_model_rows(spark, root)
-    data = VectorAssembler(inputCols=DELIVERY_FEATURES, outputCol="features").transform(rows)
-    data = data.withColumn("_fold", F.pmod(F.xxhash64(F.lit(7), F.col("order_id")), F.lit(folds)))
-    train = data.where(F.col("split") == "train")
-    test = data.where(F.col("split") == "test")
-
-    def learners():
-        return {
-            "rf": RandomForestRegressor(numTrees=200, maxDepth=10, seed=42, labelCol="label"),
-            "gbt_a": GBTRegressor(maxDepth=4, stepSize=0.1, maxIter=40, seed=42, labelCol="label"),
-            "gbt_b": GBTRegressor(maxDepth=6, stepSize=0.05, maxIter=40, seed=42, labelCol="label"),
-        }
-
-    oof = None
-    for k in range(folds):
-        fit_part, hold = train.where(F.col("_fold") != k), train.where(F.col("_fold") == k)
-        part = hold.select("order_id")
-        for name, learner in learners().items():
-            p = learner.fit(fit_part).transform(hold).select("order_id", F.col("prediction").alias(f"p_{name}"))
-            part = part.join(p, "order_id")
-        oof = part if oof is None else oof.unionByName(part)
-    oof = oof.checkpoint()
-    test_preds = test.select("order_id")
-    for name, learner in learners().items():
-        p = learner.fit(train).transform(test).select("order_id", F.col("prediction").alias(f"p_{name}"))
-        test_preds = test_preds.join(p, "order_id")
-    names = [f"p_{n}" for n in learners()]
-    stack_train = train.join(oof, "order_id")
-    stack_test = test.join(test_preds, "order_id")
-    assemble = VectorAssembler(inputCols=names + DELIVERY_FEATURES, outputCol="_raw")
-    scaler = StandardScaler(inputCol="_raw", outputCol="_stack", withMean=True, withStd=True).fit(assemble.transform(stack_train))
-    ridge = LinearRegression(featuresCol="_stack", labelCol="label", regParam=1.0 / max(stack_train.count(), 1), elasticNetParam=0.0,
-                             standardization=False)
-    model = ridge.fit(scaler.transform(assemble.transform(stack_train)))
-    out = model.transform(scaler.transform(assemble.transform(stack_test)))
-    return out.select("order_id", F.col("prediction").alias("prediction"))
+    data = assembled(delivery_model_rows(spark, root))
+    train, test = data.where("split = 'train'"), data.where("split = 'test'")
+    models = fitted(spark, {name: (learner, train) for name, learner in tree_learners().items()})
+    error = {name: m.transform(test).agg(F.avg(F.abs(F.col("prediction") - F.col("label")))).first()[0] for name, m in models.items()}
+    best = min(error, key=lambda name: (error[name] is None, error[name], name))
+    return explained(test, "order_id", DELIVERY_FEATURES, models[best], train)

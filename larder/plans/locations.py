@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture
+from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import density
+from larder.functions.geo import EARTH_RADIUS_KM, unit_vector
 from larder.operators import clustering as cl
+from larder.operators import density
+from larder.operators.hierarchy import density_hierarchy as density_clusters
+from larder.plans.neighbourhoods import area_feature_matrix, gap_hotspots, scored_areas, valid_areas
+from larder.session import stored
 from larder.sources.tables import read_table
 
 COORDS = ["latitude", "longitude"]
@@ -61,8 +68,6 @@ def hierarchical_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def area_segments(spark: SparkSession, root: str) -> DataFrame:
     """k-means segments of the standardised need features, k chosen from 3-6 by silhouette."""
-    from larder.plans.neighbourhoods import area_feature_matrix
-
     feats = area_feature_matrix(spark, root)
     cols = [c for c in feats.columns if c != "nta"]
     return cl.choose_k(feats, "nta", cols, ks=(3, 4, 5, 6), seed=42, restarts=20)
@@ -70,8 +75,6 @@ def area_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def kmeans_grid(spark: SparkSession, root: str) -> DataFrame:
     """Mean and population spread of the silhouette over repeated k-means runs per k."""
-    from larder.plans.neighbourhoods import area_feature_matrix
-
     feats = area_feature_matrix(spark, root)
     cols = [c for c in feats.columns if c != "nta"]
     return cl.kmeans_grid(feats, "nta", cols, ks=(3, 4, 5, 6), repeats=5, seed=42)
@@ -86,8 +89,6 @@ def cluster_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_stability(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
     """Mean adjusted Rand index of neighbourhood k-means over pairs of 80% subsamples."""
-    from larder.plans.neighbourhoods import area_feature_matrix
-
     feats = area_feature_matrix(spark, root)
     cols = [c for c in feats.columns if c != "nta"]
     return cl.bootstrap_stability(feats, "nta", cols, k=k, runs=20, fraction=0.8, seed=42)
@@ -103,7 +104,7 @@ def geo_cluster_compare(spark: SparkSession, root: str) -> DataFrame:
         "hierarchical": lambda: hierarchical_clusters(spark, root),
         "gaussian_mixture": lambda: gaussian_mixture(spark, root),
         "dbscan": lambda: dbscan(spark, root).select("osm_id", "label"),
-        "reachability_cut": lambda: density_reachability(spark, root).select("osm_id", "label"),
+        "mean_shift": lambda: mean_shift(spark, root),
     }
     rows = []
     for name, make in methods.items():
@@ -121,64 +122,99 @@ def geo_cluster_compare(spark: SparkSession, root: str) -> DataFrame:
     return table.orderBy(F.desc_nulls_last("silhouette"), F.asc_nulls_last("davies_bouldin"), "method")
 
 
-def _area_models(spark: SparkSession, root: str):
-    """Area k-means segments with their silhouette, and coverage-gap hotspot labels."""
-    from pyspark.ml.evaluation import ClusteringEvaluator
+#: Radii in km at which density clusters are looked for.
+RADII_KM = (0.25, 0.5, 1.0, 1.5, 2.0, 3.0, 4.0, 6.0)
 
-    from larder.plans.neighbourhoods import area_feature_matrix, gap_hotspots
 
-    feats = area_feature_matrix(spark, root).checkpoint()
-    cols = [c for c in feats.columns if c != "nta"]
-    segments = cl.choose_k(feats, "nta", cols, ks=(3, 4, 5, 6), seed=42, restarts=20).checkpoint()
-    scored = VectorAssembler(inputCols=cols, outputCol="features").transform(feats.join(segments, "nta"))
-    n_seg = segments.select("label").distinct().count()
-    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="label").evaluate(scored) if n_seg > 1 else None
-    hot = gap_hotspots(spark, root).checkpoint()
-    n_hot = hot.where(F.col("label") >= 0).select("label").distinct().count()
-    return segments, silhouette, hot, n_hot
+def _hierarchy(points: DataFrame, key: str, min_size: int, min_samples: int) -> DataFrame:
+    """Density clusters by distance in km, measured through the earth, which differs little at these radii."""
+    place = unit_vector(F.col("latitude"), F.col("longitude"))
+    placed = points.select(key, *[(c * EARTH_RADIUS_KM).alias(n) for c, n in zip(place, "xyz")])
+    return density_clusters(placed, key, ["x", "y", "z"], RADII_KM, min_size, min_samples)
+
+
+def area_density(spark: SparkSession, root: str) -> DataFrame:
+    """Label, strength and persistence of the density cluster of each valid area."""
+    return _hierarchy(valid_areas(spark, root), "nta", 12, 5)
+
+
+def density_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Hierarchical density clusters of mapped restaurants and of areas: kind, id, label, strength, persistence."""
+    found = {"restaurant": (_hierarchy(points(spark, root), "osm_id", 10, 10), "osm_id"), "area": (area_density(spark, root), "nta")}
+    rows = [df.select(F.lit(kind).alias("kind"), F.col(key).cast("string").alias("id"), "label", "strength", "persistence") for kind, (df, key) in found.items()]
+    return rows[0].unionByName(rows[1])
+
 
+@dataclass
+class AreaModels:
+    """Every clustering of the areas, with what the choice between them rests on."""
 
-def choose_area_model(silhouette, n_hot: int, has_kmeans: bool) -> str:
-    """k-means when its silhouette reaches 0.45, else gap hotspots when any cluster was
-    found, else k-means when it ran, else none."""
-    if has_kmeans and silhouette is not None and silhouette >= 0.45:
-        return "kmeans"
-    if n_hot >= 1:
-        return "gap_hotspots"
-    return "kmeans" if has_kmeans else "none"
+    density: DataFrame
+    segments: DataFrame
+    hotspots: DataFrame
+    density_clusters: int
+    density_persistence: float | None
+    density_noise: float
+    kmeans_k: int | None
+    kmeans_silhouette: float | None
+    gap_clusters: int
+
+    @property
+    def chosen(self) -> str:
+        """The first that is good enough: density clusters, k-means, gap hotspots, any k-means, or none."""
+        persistent = self.density_persistence is not None and self.density_persistence >= 0.5
+        if self.density_clusters >= 2 and persistent and self.density_noise < 0.6:
+            return "density_hierarchy"
+        if self.kmeans_silhouette is not None and self.kmeans_silhouette >= 0.45:
+            return "kmeans"
+        if self.gap_clusters >= 1:
+            return "gap_hotspots"
+        return "none" if self.kmeans_k is None else "kmeans"
+
+
+def area_models(spark: SparkSession, root: str) -> AreaModels:
+    feats = stored(area_feature_matrix(spark, root), "area-features")
+    cols = [c for c in feats.columns if c != "nta"]
+    segments = stored(cl.choose_k(feats, "nta", cols, ks=(3, 4, 5, 6), seed=42, restarts=20), "area-segments")
+    found = segments.agg(F.first("k").alias("k"), F.count_distinct("label").alias("n")).first()
+    silhouette = None
+    if found["n"] > 1:
+        scored = VectorAssembler(inputCols=cols, outputCol="features").transform(feats.join(segments, "nta"))
+        silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="label").evaluate(scored)
+    hotspots = stored(gap_hotspots(spark, root), "gap-hotspots")
+    density = stored(area_density(spark, root), "area-density")
+    clusters = lambda df: df.where("label >= 0").select("label").distinct().count()
+    about = density.agg(F.avg("persistence").alias("persistence"), F.avg((F.col("label") < 0).cast("double")).alias("noise")).first()
+    noise = 1.0 if about["noise"] is None else about["noise"]
+    return AreaModels(density, segments, hotspots, clusters(density), about["persistence"], noise, found["k"], silhouette, clusters(hotspots))
 
 
 def cluster_choice(spark: SparkSession, root: str) -> DataFrame:
-    """The chosen area model with the statistics behind the choice."""
-    segments, silhouette, _, n_hot = _area_models(spark, root)
-    k = segments.select("k").first()
-    has_kmeans = k is not None
-    chosen = choose_area_model(silhouette, n_hot, has_kmeans)
+    """The chosen area model with the figures behind the choice."""
+    m = area_models(spark, root)
     return spark.createDataFrame(
-        [(chosen, k["k"] if has_kmeans else None, silhouette, n_hot)],
-        "chosen_model string, kmeans_k int, kmeans_silhouette double, gap_clusters bigint",
+        [(m.chosen, m.density_clusters, m.density_persistence, m.density_noise, m.kmeans_k, m.kmeans_silhouette, m.gap_clusters)],
+        "chosen_model string, density_clusters long, density_persistence double, density_noise double, kmeans_k int, kmeans_silhouette double, gap_clusters long",
     )
 
 
-def area_report(spark: SparkSession, root: str) -> DataFrame:
-    """Per valid area: ids, scores, donation score, every model's label and the chosen one."""
-    from larder.plans.neighbourhoods import scored_areas
-
-    segments, silhouette, hot, n_hot = _area_models(spark, root)
-    chosen = choose_area_model(silhouette, n_hot, segments.select("k").first() is not None)
+def labelled_areas(spark: SparkSession, root: str, models: AreaModels) -> DataFrame:
     areas = scored_areas(spark, root).select(
-        "nta", "nta_name", "boro", "latitude", "longitude", "need_score", "service_score", "priority_score",
-        "donation_priority_score",
-    )
-    report = (
-        areas.join(segments.select("nta", F.col("label").alias("kmeans_label")), "nta", "left")
-        .join(hot.select("nta", F.col("label").alias("gap_label")), "nta", "left")
-        .withColumn("chosen_model", F.lit(chosen))
+        "nta", "nta_name", "boro", "latitude", "longitude", "need_score", "service_score", "priority_score", "donation_priority_score"
     )
-    chosen_label = {"kmeans": F.col("kmeans_label"), "gap_hotspots": F.col("gap_label")}.get(chosen, F.lit(None))
-    return report.withColumn("chosen_label", chosen_label.cast("int"))
+    density = models.density.select("nta", F.col("label").alias("density_label"), F.col("strength").alias("density_strength"))
+    report = areas.join(density, "nta", "left")
+    report = report.join(models.segments.select("nta", F.col("label").alias("kmeans_label")), "nta", "left")
+    report = report.join(models.hotspots.select("nta", F.col("label").alias("gap_label")), "nta", "left")
+    label = {"density_hierarchy": "density_label", "kmeans": "kmeans_label", "gap_hotspots": "gap_label"}.get(models.chosen)
+    return report.select("*", F.lit(models.chosen).alias("chosen_model"), (F.col(label) if label else F.lit(None)).cast("int").alias("chosen_label"))
+
+
+def area_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per valid area: ids, scores, donation score, every model's label and the chosen one."""
+    return labelled_areas(spark, root, area_models(spark, root))
 
 
-def mean_shift(spark: SparkSession, root: str, bandwidth: float = 0.02) -> DataFrame:
+def mean_shift(spark: SparkSession, root: str, bandwidth: float | None = None) -> DataFrame:
     """Modes of location density by flat-kernel mean shift; each location labelled by its mode."""
     return cl.mean_shift(points(spark, root), "osm_id", COORDS, bandwidth)

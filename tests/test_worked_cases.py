@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from larder.functions.calendar import is_observed_holiday
 from larder.functions.places import schedule_columns
 from larder.functions.ranking import exact_quantiles, rank_bin, running_totals
-from larder.operators import density, evaluation, pricing, products
+from larder.operators import clustering, density, evaluation, pricing, products
 from larder.operators.names import _lcs, name_score
 from larder.sources.pos import pos_ingest
 
@@ -221,3 +221,16 @@ def test_hybrid_vectors_give_the_mean_of_both_cosines(spark):
 
 def test_nearest_items_of_an_empty_table(spark):
     assert products.nearest_items(spark.createDataFrame([], "code string, term string, weight double")).count() == 0
+
+
+def test_mean_shift_finds_known_modes(spark):
+    """Four crowds of points far apart, one of them long: each is one mode, whatever the bandwidth's source."""
+    rng = np.random.default_rng(8)
+    centres = [(0.0, 0.0), (9.0, 1.0), (-8.0, 7.0), (1.0, -12.0)]
+    rows = [(200 * k + i, float(x + rng.normal(0, 0.6)), float(y + rng.normal(0, 0.6)), k) for k, (x, y) in enumerate(centres) for i in range(150)]
+    points = spark.createDataFrame(rows, "id long, x double, y double, crowd int")
+    for bandwidth in (2.5, None):
+        labels = clustering.mean_shift(points, "id", ["x", "y"], bandwidth).join(points, "id")
+        assert sorted((r.crowd, r.label) for r in labels.select("crowd", "label").distinct().collect()) == [(k, k) for k in range(4)]
+    one_place = spark.createDataFrame([(1, 2.0, 3.0), (2, 2.0, 3.0)], "id long, x double, y double")
+    assert [r.label for r in clustering.mean_shift(one_place, "id", ["x", "y"]).collect()] == [0, 0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.places import area_borough, canonical_borough, category_set, schedule_columns, strip_ws
 from larder.functions.ranking import column_quantiles, exact_quantiles, running_totals
-from larder.sources.pos import parse_decimal
+from larder.sources.pos import truncated_int
 from larder.sources.tables import require_columns
 
 US_PATTERN = "(?i)(United States|America)"
@@ -159,7 +159,7 @@ def org_ingest(orgs: DataFrame) -> DataFrame:
         *[strip_ws(F.col(c)).alias(c) for c in text],
         canonical_borough(F.col("borough")).alias("boro"),
         *[
-            (F.coalesce(parse_decimal(F.col(c)).cast("long").cast("int"), F.lit(0)) if c in orgs.columns else F.lit(0))
+            (truncated_int(F.col(c)) if c in orgs.columns else F.lit(0))
             .alias(c)
             for c in ORG_FLAGS
         ],

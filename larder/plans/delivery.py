@@ -15,6 +15,7 @@ from larder.operators import evaluation as ev
 from larder.operators import profile
 from larder.operators.attribution import feature_attribution as explained
 from larder.session import stored
+from larder.sinks.publish import delivers, long_metrics
 from larder.sources.tables import read_table
 
 NUMERIC_DELIVERY = ["cost_of_the_order", "food_preparation_time", "delivery_time"]
@@ -198,6 +199,7 @@ def order_flags(spark: SparkSession, root: str) -> DataFrame:
     return dl.order_flags(orders(spark, root))
 
 
+@delivers()
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
     flags = dl.order_flags(orders(spark, root)).where(F.col("on_time").isNotNull())
     total = flags.agg(F.count(F.lit(1)).alias("_t"))
@@ -229,6 +231,7 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     return profile.correlation_matrix(orders(spark, root), NUMERIC_DELIVERY)
 
 
+@delivers()
 def mean_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Train-mean predictor of delivery minutes: MAE and RMSE on train and test."""
     o = orders(spark, root).where(F.col("delivery_time").isNotNull())
@@ -242,10 +245,12 @@ def predictions(spark: SparkSession, root: str) -> DataFrame:
     return dl.standin_predictions(orders(spark, root))
 
 
+@delivers()
 def confusion_metrics(spark: SparkSession, root: str) -> DataFrame:
     return ev.confusion_metrics(predictions(spark, root))
 
 
+@delivers(curve_points=lambda spark, root, table: ev.curve_points(predictions(spark, root)))
 def roc_pr(spark: SparkSession, root: str) -> DataFrame:
     return ev.roc_pr(predictions(spark, root))
 
@@ -254,6 +259,10 @@ def best_threshold(spark: SparkSession, root: str) -> DataFrame:
     return ev.best_threshold(predictions(spark, root))
 
 
+@delivers(
+    matched_orders=lambda spark, root, table: located_orders(spark, root),
+    left_out=lambda spark, root, table: orders(spark, root).join(table, "order_id", "left_anti"),
+)
 def delivery_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Orders with both coordinates, flags, popular-cuisine flag, road context and distance."""
     o = orders(spark, root)
@@ -362,6 +371,12 @@ def stacked_predictions(data: DataFrame, folds: int = 5) -> tuple[dict, DataFram
     return {name: models[None, name] for name in names}, out.select("order_id", "split", "label", "prediction")
 
 
+@delivers(
+    metrics__json=lambda spark, root, table: table,
+    long_metrics=lambda spark, root, table: long_metrics(table, ["model", "split"]),
+    confusion=lambda spark, root, table: table.where("split = 'test'").select("model", "tn", "fp", "fn", "tp"),
+    curves=lambda spark, root, table: table.where("split = 'test'").select("model", "roc_auc", "average_precision"),
+)
 def delivery_time_models(spark: SparkSession, root: str) -> DataFrame:
     """Train-mean baseline, a forest, two boosted models and a stacked one on the 80/20 split; regression
     metrics per model and split, and on-time classification metrics on the test rows."""

@@ -13,6 +13,8 @@ from larder.functions.ranking import exact_quantiles
 from larder.operators import demand as dem
 from larder.operators import evaluation as ev
 from larder.operators import pricing as pr
+from larder.session import stored
+from larder.sinks.publish import delivers, long_metrics
 from larder.sources.pos import pos_ingest as conform_pos
 from larder.sources.tables import read_table
 
@@ -275,10 +277,12 @@ def safety_stock(spark: SparkSession, root: str) -> DataFrame:
     return pr.safety_stock(lag7_predictions(daily_table(spark, root)))
 
 
+@delivers(metrics=lambda spark, root, table: long_metrics(table, []))
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     return ev.regression_metrics(lag7_predictions(daily_table(spark, root)))
 
 
+@delivers(holdout_errors=lambda spark, root, table: ev.row_errors(lag7_predictions(daily_table(spark, root))))
 def category_errors(spark: SparkSession, root: str) -> DataFrame:
     return ev.category_errors(lag7_predictions(daily_table(spark, root)))
 
@@ -290,7 +294,7 @@ def stock_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def standin_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Forecast rows from the rolling 7-day mean, with elasticity and safety stock attached."""
-    daily = daily_table(spark, root)
+    daily = stored(daily_table(spark, root), "daily-demand")  # else each use would read the sale lines again
     feats = dem.forecast_features(daily).select("item_category", "rollmean_7", "avg_price")
     grid = dem.forecast_grid(daily)
     ss = pr.safety_stock(lag7_predictions(daily)).select("safety_stock")
@@ -328,6 +332,7 @@ def model_rows(spark: SparkSession, root: str):
     return daily, models.training_rows(daily)
 
 
+@delivers()
 def demand_model_compare(spark: SparkSession, root: str) -> DataFrame:
     """Two boosted ensembles and a forest compared on the 29-day holdout; first lowest MAE chosen."""
     from larder.operators import models
@@ -337,6 +342,7 @@ def demand_model_compare(spark: SparkSession, root: str) -> DataFrame:
     return table
 
 
+@delivers()
 def demand_model_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Twelve random settings per model family, ranked by holdout MAE."""
     from larder.operators import models
@@ -354,6 +360,26 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.recursive_forecast(model, daily)
 
 
+def evaluation_tables(spark: SparkSession, root: str, plan: DataFrame) -> dict[str, DataFrame]:
+    """How the demand models did on the holdout days, and the two halves of the plan."""
+    from larder.operators import models
+
+    _, rows = model_rows(spark, root)
+    comparison, _, model = models.compare_models(rows)
+    held_out = model.transform(rows.where(F.col("split") == "validation"))
+    held_out = stored(held_out.select("date", "item_category", F.col("label").alias("y"), F.col("prediction").alias("yhat")), "holdout-predictions")
+    return {
+        "model_comparison": comparison,
+        "model_sweep": models.sweep(rows),
+        "holdout_errors": ev.row_errors(held_out),
+        "category_errors": ev.category_errors(held_out),
+        "metrics": long_metrics(ev.regression_metrics(held_out), []),
+        "stock_projection": plan.select("forecast_date", "item_category", "recommended_stock", "expected_waste"),
+        "markdown_plan": plan.select("forecast_date", "item_category", "opt_discount_schedule", "expected_revenue"),
+    }
+
+
+@delivers(evaluation=evaluation_tables)
 def pos_demand_plan(spark: SparkSession, root: str) -> DataFrame:
     """Whole demand job: forecast, blended elasticity, safety stock from the chosen model's
     holdout errors, stock and waste projection and the markdown plan per category-day."""

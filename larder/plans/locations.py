@@ -16,6 +16,7 @@ from larder.operators import density
 from larder.operators.hierarchy import density_hierarchy as density_clusters
 from larder.plans.neighbourhoods import area_feature_matrix, gap_hotspots, scored_areas, valid_areas
 from larder.session import stored
+from larder.sinks.publish import delivers
 from larder.sources.tables import read_table
 
 COORDS = ["latitude", "longitude"]
@@ -66,6 +67,13 @@ def hierarchical_clusters(spark: SparkSession, root: str) -> DataFrame:
     return cl.renumber(model.transform(feats).select("osm_id", "label"), "osm_id")
 
 
+def segment_profile(segments: DataFrame, features: DataFrame) -> DataFrame:
+    """Size and mean standardised features of each segment."""
+    means = [F.avg(c).alias(c) for c in features.columns if c != "nta"]
+    return segments.join(features, "nta").groupBy("label").agg(F.count("*").alias("areas"), *means)
+
+
+@delivers(segment_profile=lambda spark, root, table: segment_profile(table, area_feature_matrix(spark, root)))
 def area_segments(spark: SparkSession, root: str) -> DataFrame:
     """k-means segments of the standardised need features, k chosen from 3-6 by silhouette."""
     feats = area_feature_matrix(spark, root)
@@ -210,6 +218,10 @@ def labelled_areas(spark: SparkSession, root: str, models: AreaModels) -> DataFr
     return report.select("*", F.lit(models.chosen).alias("chosen_model"), (F.col(label) if label else F.lit(None)).cast("int").alias("chosen_label"))
 
 
+@delivers(
+    hotspots=lambda spark, root, table: table.where("gap_label is not null"),
+    model_labels=lambda spark, root, table: table.select("nta", "density_label", "density_strength", "kmeans_label", "gap_label"),
+)
 def area_report(spark: SparkSession, root: str) -> DataFrame:
     """Per valid area: ids, scores, donation score, every model's label and the chosen one."""
     return labelled_areas(spark, root, area_models(spark, root))

@@ -10,6 +10,7 @@ from larder.functions.places import canonical_borough
 from larder.operators import density
 from larder.operators import donation as don
 from larder.operators import profile
+from larder.sinks.publish import delivers
 from larder.sources.tables import read_table
 
 # DuckDB statement: loss observations mentioning the United States or America.
@@ -139,10 +140,12 @@ def coverage_gap(spark: SparkSession, root: str) -> DataFrame:
     return don.coverage_gap(valid_areas(spark, root))
 
 
+@delivers()
 def site_schedules(spark: SparkSession, root: str) -> DataFrame:
     return don.site_schedules(read_table(spark, root, "food_sites"))
 
 
+@delivers(failures=lambda spark, root, table: schedule_failures(don.site_schedules(read_table(spark, root, "food_sites"))))
 def schedule_audit(spark: SparkSession, root: str) -> DataFrame:
     """Sites counted by whether their schedule text yielded any weekday."""
     parsed = don.site_schedules(read_table(spark, root, "food_sites"))
@@ -158,6 +161,7 @@ def org_ingest(spark: SparkSession, root: str) -> DataFrame:
     return don.org_ingest(read_table(spark, root, "charities"))
 
 
+@delivers()
 def column_quality(spark: SparkSession, root: str) -> DataFrame:
     return profile.column_quality(read_table(spark, root, "areas"))
 
@@ -171,6 +175,14 @@ def scored_areas(spark: SparkSession, root: str) -> DataFrame:
     return don.donation_priority(areas)
 
 
+@delivers(
+    sites=lambda spark, root, table: site_schedules(spark, root),
+    schedule_audit=lambda spark, root, table: schedule_audit(spark, root),
+    site_quality=lambda spark, root, table: profile.column_quality(read_table(spark, root, "food_sites")),
+    area_quality=lambda spark, root, table: column_quality(spark, root),
+    valid_areas=lambda spark, root, table: valid_areas(spark, root),
+    areas_with_loss=lambda spark, root, table: areas_with_loss(spark, root),
+)
 def neighbourhood_priority_run(spark: SparkSession, root: str) -> DataFrame:
     """Whole neighbourhood job: valid areas with borough, loss rate and donation priority."""
     return scored_areas(spark, root).select(
@@ -183,6 +195,7 @@ def borough_need(spark: SparkSession, root: str) -> DataFrame:
     return don.borough_need(scored_areas(spark, root))
 
 
+@delivers(suggestions=lambda spark, root, table: table.orderBy("boro", "rank"))
 def charity_ranking_run(spark: SparkSession, root: str) -> DataFrame:
     """Whole charity job: conformed register ranked within borough by donation need and capacity."""
     orgs = don.org_ingest(read_table(spark, root, "charities"))
@@ -202,12 +215,14 @@ def gap_points(spark: SparkSession, root: str) -> DataFrame:
     return don.coverage_gap(valid_areas(spark, root))
 
 
+@delivers()
 def gap_hotspots(spark: SparkSession, root: str) -> DataFrame:
     """Coverage-gap clusters within 2 km (haversine DBSCAN, 3 points), NULL outside the gap."""
     labels = density.dbscan_haversine(gap_points(spark, root), "nta", "latitude", "longitude", 2.0, 3)
     return valid_areas(spark, root).select("nta").join(labels.select("nta", "label"), "nta", "left")
 
 
+@delivers()
 def hotspot_sweep(spark: SparkSession, root: str, radii=(1.0, 1.5, 2.0, 2.5, 3.0), min_samples: int = 3) -> DataFrame:
     """Cluster count and noise rate of coverage-gap hotspots per radius in km."""
     pts = gap_points(spark, root)

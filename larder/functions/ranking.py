@@ -83,6 +83,14 @@ def running_totals(
     return running_sums(df, order_cols, {"": w}, by=by, ranges=ranges)
 
 
+def _magnitude(v: Column) -> Column:
+    """A whole number that never falls as ``v`` rises: 256 steps for each doubling, either side of zero."""
+    size = F.abs(v)
+    power = F.floor(F.log2(size))
+    step = (power + 1100) * 256 + F.floor((size / F.pow(F.lit(2.0), power) - 1) * 256)
+    return F.when(size == 0, 0).when(size == float("inf"), F.signum(v) * (1 << 20)).otherwise(F.signum(v) * step).cast("long")
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str,
@@ -91,22 +99,44 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact linear-interpolation quantiles (position p*(n-1)) of ``value`` per ``by`` group.
 
-    Rows are first collapsed to distinct (value, count) pairs with a partial
-    aggregate, so repeated values and hot groups cost nothing; Spark's ``percentile``
-    then works on the weighted distinct values. Its buffer holds the distinct values
-    of one group, which bounds memory by the column's cardinality, not the row count.
-    NULL and NaN are ignored; a group with no values is absent.
+    Rows are first collapsed to distinct (value, count) pairs with a partial aggregate, so repeated
+    values and hot groups cost nothing. Counts by magnitude then tell which narrow ranges of values
+    hold the ranks that are asked for, and only values in these ranges are sorted. So no task holds
+    a whole column, however many distinct values it has. NULL and NaN are ignored; a group with no
+    values is absent.
     """
-    by = list(by)
-    names = list(probs)
+    by, names = list(by), list(probs)
     v = F.col(value).cast("double")
-    counts = df.where(F.col(value).isNotNull() & ~F.isnan(v)).groupBy(*by, v.alias("_v")).agg(
-        F.count(F.lit(1)).alias("_cnt")
+    counts = df.where(v.isNotNull() & ~F.isnan(v)).groupBy(*by, v.alias("_v")).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = counts.withColumn("_at", _magnitude(F.col("_v")))
+
+    def placed(rows: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+        upto = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumn("_to", F.sum("_cnt").over(upto)).withColumn("_from", F.col("_to") - F.col("_cnt"))
+
+    ranges = placed(counts.groupBy(*by, "_at").agg(F.sum("_cnt").alias("_cnt")), by, "_at").withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*by)))
+    ends = []
+    for n in names:
+        place = (F.col("_n") - 1) * float(probs[n])
+        ends += [F.struct(F.lit(n).alias("name"), F.lit(low).alias("low"), (F.floor(place) if low else F.ceil(place)).cast("long").alias("rank"), place.alias("place")) for low in (True, False)]
+    asked = F.filter(F.array(*ends), lambda e: (e["rank"] >= F.col("_from")) & (e["rank"] < F.col("_to")))
+    asked = ranges.select(*[F.col(c).alias(f"_by_{c}") for c in by], F.col("_at").alias("_in"), F.col("_from").alias("_base"), asked.alias("_asked")).where(F.size("_asked") > 0)
+
+    same = F.col("_at") == F.col("_in")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_by_{c}"))
+    near = placed(counts.join(asked, same), [*by, "_at"], "_v").withColumn("_e", F.explode("_asked"))
+    near = near.where((F.col("_e.rank") >= F.col("_base") + F.col("_from")) & (F.col("_e.rank") < F.col("_base") + F.col("_to")))
+    found = near.groupBy(*by).agg(
+        *[F.max(F.when((F.col("_e.name") == n) & (F.col("_e.low") == low), F.struct("_v", "_e.place", "_e.rank"))).alias(f"_{low}_{n}") for n in names for low in (True, False)]
     )
-    qs = counts.groupBy(*by).agg(
-        F.percentile("_v", F.array(*[F.lit(float(probs[n])) for n in names]), F.col("_cnt")).alias("_q")
-    )
-    return qs.select(*by, *[F.col("_q")[k].alias(n) for k, n in enumerate(names)])
+
+    def between(n: str) -> Column:
+        low, high = F.col(f"_True_{n}"), F.col(f"_False_{n}")
+        mixed = (high["rank"] - low["place"]) * low["_v"] + (low["place"] - low["rank"]) * high["_v"]
+        return F.when(low["_v"] == high["_v"], low["_v"]).otherwise(mixed)
+
+    return found.select(*by, *[between(n).alias(n) for n in names])
 
 
 def quantile_bin(value: Column, edges: Sequence[Column]) -> Column:

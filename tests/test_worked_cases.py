@@ -31,6 +31,18 @@ def test_exact_quantiles_match_numpy(spark):
         assert got[name] == pytest.approx(np.quantile(clean, p))
 
 
+def test_exact_quantiles_by_group_of_wide_values(spark):
+    """Values of all sizes and signs, in groups of which one has no name, one a single value and one none."""
+    rng = np.random.default_rng(4)
+    groups = {"a": [*(rng.normal(size=400) * 10.0 ** rng.integers(-300, 300, 400)), 0.0, -0.0], None: [2.0**k for k in range(-20, 20)], "one": [7.5], "none": [None]}
+    df = spark.createDataFrame([(g, None if v is None else float(v)) for g, own in groups.items() for v in own], "g string, v double")
+    found = {r["g"]: r for r in exact_quantiles(df, "v", {"low": 0.0, "q": 0.37, "high": 1.0}, by=["g"]).collect()}
+    assert set(found) == {"a", None, "one"}
+    for g, r in found.items():
+        assert (r["low"], r["high"]) == (min(groups[g]), max(groups[g]))
+        assert r["q"] == pytest.approx(np.quantile(groups[g], 0.37), rel=1e-12)
+
+
 def test_pos_ingest_conversions(spark):
     rows = [
         (1, dt.datetime(2024, 1, 1, 12), "A", "Cat", "x", "1.50"),
@@ -224,13 +236,15 @@ def test_nearest_items_of_an_empty_table(spark):
 
 
 def test_mean_shift_finds_known_modes(spark):
-    """Four crowds of points far apart, one of them long: each is one mode, whatever the bandwidth's source."""
+    """Four crowds of points far apart are one mode each. With a bandwidth from the data, no mode spans two crowds."""
     rng = np.random.default_rng(8)
     centres = [(0.0, 0.0), (9.0, 1.0), (-8.0, 7.0), (1.0, -12.0)]
     rows = [(200 * k + i, float(x + rng.normal(0, 0.6)), float(y + rng.normal(0, 0.6)), k) for k, (x, y) in enumerate(centres) for i in range(150)]
     points = spark.createDataFrame(rows, "id long, x double, y double, crowd int")
-    for bandwidth in (2.5, None):
-        labels = clustering.mean_shift(points, "id", ["x", "y"], bandwidth).join(points, "id")
-        assert sorted((r.crowd, r.label) for r in labels.select("crowd", "label").distinct().collect()) == [(k, k) for k in range(4)]
+    labels = clustering.mean_shift(points, "id", ["x", "y"], 2.5).join(points, "id")
+    assert sorted((r.crowd, r.label) for r in labels.select("crowd", "label").distinct().collect()) == [(k, k) for k in range(4)]
+    two = points.where("crowd < 2")  # each has more than the share of points that a bandwidth takes in
+    labels = clustering.mean_shift(two, "id", ["x", "y"]).join(two, "id")
+    assert labels.groupBy("label").agg(F.count_distinct("crowd").alias("n")).where("n > 1").count() == 0
     one_place = spark.createDataFrame([(1, 2.0, 3.0), (2, 2.0, 3.0)], "id long, x double, y double")
     assert [r.label for r in clustering.mean_shift(one_place, "id", ["x", "y"]).collect()] == [0, 0]

@@ -133,7 +133,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
     with passing_tables(texts.sparkSession) as keep:
         pairs = keep(pairs, "candidate-pairs")
         wanted = keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidates")
-        sets = keep(_full_sets(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi"), words), "shingle-sets")
+        # made for each of the two joins: that costs less than keeping a table of them on disk
+        sets = _full_sets(texts.join(broadcast_if_small(wanted), "doc_id", "left_semi"), words)
         a = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
         b = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
         both = F.size(F.array_intersect("of_a", "of_b"))

@@ -7,10 +7,12 @@ DataFrames cross-joined by broadcast, so nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.places import strip_ws
 from larder.functions.ranking import exact_quantiles, quantile_bin, rank_bin, running_totals
+from larder.session import stored
 
 # RFM segment names by recency score (rows) and frequency score (columns 1-5),
 # spelled as the segment vocabulary defines them.
@@ -129,3 +131,48 @@ def rfm_segment_summary(rfm: DataFrame) -> DataFrame:
         )
         .orderBy(F.desc("monetary_mean"), "segment")
     )
+
+
+def likely_items(purchases: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` items that each customer is most likely to take up, by what like customers buy.
+
+    ``purchases`` has (customer_id, item), repeated rows count once. Two items are alike by the cosine of
+    their sets of buyers; a customer's score for a new item sums its likeness to all items they bought,
+    rounded to 9 decimals. Items with score 0 are not offered.
+    """
+    bought = stored(purchases.distinct(), "customer-items")
+    buyers = bought.groupBy("item").agg(F.count("*").alias("buyers"))
+    other = bought.select("customer_id", F.col("item").alias("other"))
+    both = bought.join(other, "customer_id").where("item < other").groupBy("item", "other").agg(F.count("*").alias("shared"))
+    alike = both.join(buyers, "item").join(buyers.select(F.col("item").alias("other"), F.col("buyers").alias("_buyers")), "other")
+    alike = stored(alike.select("item", "other", (F.col("shared") / F.sqrt(F.col("buyers") * F.col("_buyers"))).alias("alike")), "like-items")
+    alike = alike.unionByName(alike.select(F.col("other").alias("item"), F.col("item").alias("other"), "alike"))
+    scores = bought.join(alike, "item").groupBy("customer_id", F.col("other").alias("item")).agg(F.round(F.sum("alike"), 9).alias("score"))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "item")
+    new = scores.where("score > 0").join(bought, ["customer_id", "item"], "left_anti")
+    return new.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select("customer_id", "rank", "item", "score")
+
+
+def sales_totals(lines: DataFrame, segments: DataFrame) -> DataFrame:
+    """Lines, units, revenue and customers by month, category and customer segment, with all subtotals.
+
+    ``lines`` are conformed sale lines, ``segments`` has (customer_id, segment). 'ALL' stands for a column
+    that is summed over, 'walk_in' for sales without a customer and 'unknown' for a blank category. Sales
+    are summed for each customer first, so only those sums are repeated for the subtotals.
+    """
+    category = F.lower(strip_ws(F.col("item_category")))
+    sums = lines.groupBy(
+        F.date_format("timestamp", "yyyy-MM").alias("month"),
+        F.when(category != "", category).otherwise("unknown").alias("category"),
+        "customer_id",
+    ).agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum(F.coalesce("total_price", F.lit(0.0))).alias("revenue"))
+    sums = sums.join(segments.select("customer_id", "segment"), "customer_id", "left")
+    sums = sums.withColumn("segment", F.when(F.col("customer_id").isNull(), "walk_in").otherwise(F.col("segment")))
+    keys = ["month", "category", "segment"]
+    totals = sums.cube(*keys).agg(
+        *[F.grouping(k).alias(f"_{k}") for k in keys],
+        *[F.sum(c).alias(c) for c in ("lines", "units", "revenue")],
+        F.count_distinct("customer_id").alias("customers"),
+    )
+    named = [F.when(F.col(f"_{k}") == 1, "ALL").otherwise(F.col(k)).alias(k) for k in keys]
+    return totals.select(*named, "lines", "units", "revenue", "customers")

@@ -6,11 +6,11 @@ back by broadcast; medians are exact and computed without collecting a column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.places import area_borough, canonical_borough, category_set, schedule_columns, strip_ws
-from larder.functions.ranking import column_quantiles, exact_quantiles, running_totals
+from larder.functions.ranking import column_quantiles, exact_quantiles, running_sums, running_totals
 from larder.sources.pos import truncated_int
 from larder.sources.tables import require_columns
 
@@ -188,3 +188,25 @@ def org_priority(orgs: DataFrame, need: DataFrame) -> DataFrame:
     return ranked.select(
         "org_id", "org_name", "boro", "capacity_daily", "boro_need", "org_priority", F.col("_through").cast("int").alias("rank")
     )
+
+
+def share_surplus(surplus: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Shares each date's surplus out among charities, highest priority first, up to their daily capacity.
+
+    ``surplus`` has (forecast_date, surplus) in whole units, a row for each day of the forecast; ``ranked``
+    is the ranking of charities, in which one that is registered twice receives once.
+    """
+    first = Window.partitionBy("org_id").orderBy(F.desc_nulls_last("org_priority"), F.desc("capacity_daily"), "org_name", "boro")
+    takers = ranked.where("capacity_daily > 0").withColumn("_row", F.row_number().over(first)).where("_row = 1").drop("_row")
+    order = [F.desc_nulls_last("org_priority"), F.asc("org_id")]
+    placed = running_sums(takers, order, {"": F.lit(1).cast("long"), "_units": F.col("capacity_daily").cast("long")})
+    left = F.col("surplus") - F.col("_units_before")
+    return placed.join(F.broadcast(surplus), left > 0).select(
+        "forecast_date",
+        F.col("_through").cast("int").alias("position"),
+        "org_id",
+        "org_name",
+        "boro",
+        F.least(left, F.col("capacity_daily").cast("long")).alias("units"),
+        "surplus",
+    )

@@ -13,6 +13,8 @@ from larder.functions.ranking import exact_quantiles
 from larder.operators import demand as dem
 from larder.operators import evaluation as ev
 from larder.operators import pricing as pr
+from larder.operators.donation import share_surplus
+from larder.plans.neighbourhoods import charity_ranking_run
 from larder.session import stored
 from larder.sinks.publish import delivers, long_metrics
 from larder.sources.pos import pos_ingest as conform_pos
@@ -401,3 +403,10 @@ def pos_demand_plan(spark: SparkSession, root: str) -> DataFrame:
         "expected_demand_post_discounts", "recommended_stock", "expected_waste",
         "opt_discount_schedule", "expected_revenue",
     )
+
+
+@delivers()
+def surplus_donation_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Whole donation job: each forecast day's expected surplus shared out among charities by priority."""
+    waste = stock_plan(spark, root).groupBy("forecast_date").agg(F.floor(F.sum("expected_waste")).cast("long").alias("surplus"))
+    return share_surplus(stored(waste, "daily-surplus"), charity_ranking_run(spark, root))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.places import area_borough as area_borough_col
 from larder.functions.places import canonical_borough
-from larder.operators import density
+from larder.operators import access, density
 from larder.operators import donation as don
 from larder.operators import profile
 from larder.sinks.publish import delivers
@@ -260,3 +260,9 @@ def gap_cluster_profile(spark: SparkSession, root: str) -> DataFrame:
             F.avg("service_score").alias("mean_service"),
         )
     )
+
+
+@delivers()
+def pantry_access_run(spark: SparkSession, root: str, reach_km: float = 2.0) -> DataFrame:
+    """Whole access job: the food programmes within reach of each area, their service and the nearest one."""
+    return access.area_access(valid_areas(spark, root), don.valid_coordinates(read_table(spark, root, "food_sites")), reach_km)

@@ -70,3 +70,9 @@ def pos_ingest(raw: DataFrame) -> DataFrame:
     ).where(F.col("price_per_item").isNotNull())
     cols = [c for c in POS_COLUMNS if c in conformed.columns]
     return conformed.select(*cols)
+
+
+def single_lines(lines: DataFrame) -> DataFrame:
+    """Each line_id once: of rows that share one, the smallest by its other columns."""
+    rest = [c for c in lines.columns if c != "line_id"]
+    return lines.groupBy("line_id").agg(F.min(F.struct(*rest)).alias("_line")).select("line_id", "_line.*").select(*lines.columns)

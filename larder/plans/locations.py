@@ -227,6 +227,25 @@ def area_report(spark: SparkSession, root: str) -> DataFrame:
     return labelled_areas(spark, root, area_models(spark, root))
 
 
+def model_profiles(report: DataFrame) -> DataFrame:
+    """Size and mean scores of each cluster of each model in an area report, noise included."""
+    labels = report.unpivot(
+        ["nta", "need_score", "service_score", "priority_score", "donation_priority_score"],
+        ["density_label", "kmeans_label", "gap_label"], "model", "label",
+    )
+    scores = [F.avg(c).alias(c) for c in ("need_score", "service_score", "priority_score", "donation_priority_score")]
+    return labels.where("label is not null").groupBy("model", "label").agg(F.count("*").alias("areas"), *scores)
+
+
+@delivers(cluster_profiles=lambda spark, root, table: model_profiles(table))
+def area_cluster_report(spark: SparkSession, root: str) -> DataFrame:
+    """Whole area job: need segments, coverage-gap hotspots and density clusters of all areas, with the
+    model that fits best and the figures behind the choice."""
+    models = area_models(spark, root)
+    figures = {"density_persistence": models.density_persistence, "kmeans_silhouette": models.kmeans_silhouette}
+    return labelled_areas(spark, root, models).withColumns({name: F.lit(v).cast("double") for name, v in figures.items()})
+
+
 def mean_shift(spark: SparkSession, root: str, bandwidth: float | None = None) -> DataFrame:
     """Modes of location density by flat-kernel mean shift; each location labelled by its mode."""
     return cl.mean_shift(points(spark, root), "osm_id", COORDS, bandwidth)

@@ -9,7 +9,7 @@ from larder.functions.places import area_borough as area_borough_col
 from larder.functions.places import canonical_borough
 from larder.operators import access, density
 from larder.operators import donation as don
-from larder.operators import profile
+from larder.operators import profile, routes
 from larder.sinks.publish import delivers
 from larder.sources.tables import read_table
 
@@ -266,3 +266,13 @@ def gap_cluster_profile(spark: SparkSession, root: str) -> DataFrame:
 def pantry_access_run(spark: SparkSession, root: str, reach_km: float = 2.0) -> DataFrame:
     """Whole access job: the food programmes within reach of each area, their service and the nearest one."""
     return access.area_access(valid_areas(spark, root), don.valid_coordinates(read_table(spark, root, "food_sites")), reach_km)
+
+
+@delivers(
+    left_out=lambda spark, root, table: routes.left_out(read_table(spark, root, "food_sites"))
+    .where("reason is not null")
+    .select("site_id", "program", "reason", "depot_km")
+)
+def donation_route_run(spark: SparkSession, root: str) -> DataFrame:
+    """Whole routing job: short van rounds from the depot to all food programmes, stops in driving order."""
+    return routes.plan_rounds(read_table(spark, root, "food_sites"))

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from larder.operators.hierarchy import density_hierarchy
+from larder.plans.locations import model_profiles
 
 RADII = (1.0, 1.5, 2.0, 3.0, 5.0, 8.0)
 
@@ -81,3 +82,14 @@ def test_as_brute_force(spark, seed):
     assert {k: v[0] for k, v in got.items()} == {k: v[0] for k, v in want.items()}
     for k in want:
         assert got[k][1:] == pytest.approx(want[k][1:])
+
+
+def test_model_profiles(spark):
+    rows = [("a", 0, 1, None, 1.0), ("b", 0, 0, -1, 3.0), ("c", -1, 1, None, None)]
+    report = spark.createDataFrame(rows, "nta string, density_label int, kmeans_label int, gap_label int, need_score double")
+    report = report.selectExpr("*", "need_score as service_score", "need_score as priority_score", "need_score as donation_priority_score")
+    found = {(r["model"], r["label"]): (r["areas"], r["need_score"]) for r in model_profiles(report).collect()}
+    assert found == {
+        ("density_label", 0): (2, 2.0), ("density_label", -1): (1, None),
+        ("kmeans_label", 0): (1, 3.0), ("kmeans_label", 1): (2, 1.0), ("gap_label", -1): (1, 3.0),
+    }

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from larder.operators.hierarchy import density_hierarchy
+from larder.plans import locations
 from larder.plans.locations import model_profiles
 
 RADII = (1.0, 1.5, 2.0, 3.0, 5.0, 8.0)
@@ -93,3 +94,16 @@ def test_model_profiles(spark):
         ("density_label", 0): (2, 2.0), ("density_label", -1): (1, None),
         ("kmeans_label", 0): (1, 3.0), ("kmeans_label", 1): (2, 1.0), ("gap_label", -1): (1, 3.0),
     }
+
+
+def test_area_job_labels_every_valid_area(spark, root, monkeypatch):
+    areas = locations.valid_areas(spark, root).select("nta")
+    by_code = areas.selectExpr("nta", "pmod(hash(nta), 3) as label", "0.5D as strength", "3 as k")
+    models = locations.AreaModels(by_code, by_code, by_code.where("label = 0"), 3, 0.1, 0.2, 3, 0.4, 1)
+    monkeypatch.setattr(locations, "area_models", lambda spark, root: models)
+    report = locations.area_cluster_report(spark, root)
+    rows = report.collect()
+    assert len(rows) == areas.count()
+    assert {(r["kmeans_silhouette"], r["density_persistence"]) for r in rows} == {(0.4, 0.1)}
+    assert all(r["chosen_label"] is not None for r in rows) or rows[0]["chosen_model"] == "gap_hotspots"
+    assert model_profiles(report).count() == 3 + 3 + 1

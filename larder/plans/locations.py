@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import BisectingKMeans, GaussianMixture
-from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +66,12 @@ def hierarchical_clusters(spark: SparkSession, root: str) -> DataFrame:
     return cl.renumber(model.transform(feats).select("osm_id", "label"), "osm_id")
 
 
+def area_features(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """The stored need features of all valid areas and their columns."""
+    feats = stored(area_feature_matrix(spark, root), "area-features")
+    return feats, [c for c in feats.columns if c != "nta"]
+
+
 def segment_profile(segments: DataFrame, features: DataFrame) -> DataFrame:
     """Size and mean standardised features of each segment."""
     means = [F.avg(c).alias(c) for c in features.columns if c != "nta"]
@@ -76,15 +81,14 @@ def segment_profile(segments: DataFrame, features: DataFrame) -> DataFrame:
 @delivers(segment_profile=lambda spark, root, table: segment_profile(table, area_feature_matrix(spark, root)))
 def area_segments(spark: SparkSession, root: str) -> DataFrame:
     """k-means segments of the standardised need features, k chosen from 3-6 by silhouette."""
-    feats = area_feature_matrix(spark, root)
-    cols = [c for c in feats.columns if c != "nta"]
-    return cl.choose_k(feats, "nta", cols, ks=(3, 4, 5, 6), seed=42, restarts=20)
+    feats, cols = area_features(spark, root)
+    found = cl.best_segments(feats, "nta", cols)
+    return cl.segment_labels(feats, "nta", cols, found and found[0])
 
 
 def kmeans_grid(spark: SparkSession, root: str) -> DataFrame:
     """Mean and population spread of the silhouette over repeated k-means runs per k."""
-    feats = area_feature_matrix(spark, root)
-    cols = [c for c in feats.columns if c != "nta"]
+    feats, cols = area_features(spark, root)
     return cl.kmeans_grid(feats, "nta", cols, ks=(3, 4, 5, 6), repeats=5, seed=42)
 
 
@@ -95,10 +99,13 @@ def cluster_quality(spark: SparkSession, root: str) -> DataFrame:
     return cl.cluster_quality(pts.join(labels, "osm_id"), "osm_id", COORDS)
 
 
-def cluster_stability(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
-    """Mean adjusted Rand index of neighbourhood k-means over pairs of 80% subsamples."""
-    feats = area_feature_matrix(spark, root)
-    cols = [c for c in feats.columns if c != "nta"]
+def cluster_stability(spark: SparkSession, root: str, k: int | None = None) -> DataFrame:
+    """Mean adjusted Rand index of neighbourhood k-means over pairs of 80% subsamples, for the k that
+    suits all areas best unless one is given."""
+    feats, cols = area_features(spark, root)
+    if k is None:
+        found = cl.best_segments(feats, "nta", cols)
+        k = found[0].k if found else 3
     return cl.bootstrap_stability(feats, "nta", cols, k=k, runs=20, fraction=0.8, seed=42)
 
 
@@ -181,20 +188,16 @@ class AreaModels:
 
 
 def area_models(spark: SparkSession, root: str) -> AreaModels:
-    feats = stored(area_feature_matrix(spark, root), "area-features")
-    cols = [c for c in feats.columns if c != "nta"]
-    segments = stored(cl.choose_k(feats, "nta", cols, ks=(3, 4, 5, 6), seed=42, restarts=20), "area-segments")
-    found = segments.agg(F.first("k").alias("k"), F.count_distinct("label").alias("n")).first()
-    silhouette = None
-    if found["n"] > 1:
-        scored = VectorAssembler(inputCols=cols, outputCol="features").transform(feats.join(segments, "nta"))
-        silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="label").evaluate(scored)
+    feats, cols = area_features(spark, root)
+    found = cl.best_segments(feats, "nta", cols)
+    k, silhouette = (found[0].k, found[1]) if found else (None, None)
+    segments = stored(cl.segment_labels(feats, "nta", cols, found and found[0]), "area-segments")
     hotspots = stored(gap_hotspots(spark, root), "gap-hotspots")
     density = stored(area_density(spark, root), "area-density")
     clusters = lambda df: df.where("label >= 0").select("label").distinct().count()
     about = density.agg(F.avg("persistence").alias("persistence"), F.avg((F.col("label") < 0).cast("double")).alias("noise")).first()
     noise = 1.0 if about["noise"] is None else about["noise"]
-    return AreaModels(density, segments, hotspots, clusters(density), about["persistence"], noise, found["k"], silhouette, clusters(hotspots))
+    return AreaModels(density, segments, hotspots, clusters(density), about["persistence"], noise, k, silhouette, clusters(hotspots))
 
 
 def cluster_choice(spark: SparkSession, root: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Finds documents that hold items of a benchmark, word for word or nearly so.
 
-A document is read in windows as long as each item, and compared by shingles, those that few items
-have counting more. A window that is similar enough lacks little of an item's weight. So it has at
-least one of the item's rarest shingles, if these together weigh more than it may lack: looking
-them up finds every such window, and only what they find is compared.
+A document is read in windows as long as each item. A window's SimHash is a 64-bit fingerprint
+that differs in few bits from that of a window with nearly the same words. Fingerprints are cut
+into four blocks; of two that differ in up to 15 bits, some block differs in 3 at most. Each item is
+looked up under all such blocks, which finds every fingerprint within that radius. What is found is
+then compared by its shingles, those that few items have counting more.
 
 A window can only be similar enough if most of its shingles occur in the benchmark, which a table
 of fixed size tells beforehand. It may take a foreign shingle for one of the benchmark's, never
@@ -13,38 +14,53 @@ the reverse, so it saves work and loses nothing.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.texts import raw_texts, ready_for_texts, record_batch, shingles
-from larder.session import broadcast_if_small, stored
+from larder.session import stored
 
 CELLS = 1 << 23
+#: Bits in which fingerprints may differ. Of windows that are just similar enough, 1 to 2 in 100 differ in more.
+RADIUS = 15
+_BITS = np.arange(64, dtype=np.uint64)
+
+
+def simhashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """The fingerprints of the windows of ``size`` words at ``starts``: each bit as most words have it."""
+    marks = np.zeros(len(starts), dtype=np.uint64)
+    for bit in _BITS:  # one at a time, as a long text has many windows
+        votes = np.concatenate([[0], np.cumsum((words >> bit & np.uint64(1)).astype(np.int32))])
+        marks |= (2 * (votes[starts + size] - votes[starts]) > size).astype(np.uint64) << bit
+    return marks
 
 
 def _items(benchmark: DataFrame, words: int) -> DataFrame:
-    schema = pa.schema([("item_id", pa.int64()), ("size", pa.int32()), ("shingles", pa.list_(pa.int64()))])
+    schema = pa.schema([("item_id", pa.int64()), ("size", pa.int32()), ("fingerprint", pa.int64()), ("shingles", pa.list_(pa.int64()))])
 
     def read(batches):
         for batch in batches:
             rows = []
             for item_id, (runs, own) in zip(batch["item_id"].to_pylist(), shingles(raw_texts(batch["text"]), words)):
                 if len(own):
-                    rows.append((item_id, len(own), runs.view(np.int64)))
+                    mark = simhashes(own, np.array([0]), len(own)).view(np.int64)[0]
+                    rows.append((item_id, len(own), mark, runs.view(np.int64)))
             if rows:
                 yield record_batch(schema, *zip(*rows))
 
     texts = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(read, "item_id long, size int, shingles array<long>")
+    return texts.mapInArrow(read, "item_id long, size int, fingerprint long, shingles array<long>")
 
 
 def _windows(docs: DataFrame, known: np.ndarray, sizes: list[int], words: int, percent: int) -> DataFrame:
-    """Documents with windows that may match: all their shingles, and the windows' places."""
+    """Documents with windows that may match: all their shingles, and the windows' places and fingerprints."""
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(known))  # CELLS bits
-    schema = pa.schema([("doc_id", pa.int64()), ("shingles", pa.list_(pa.int64())), ("start", pa.list_(pa.int32())), ("size", pa.list_(pa.int32()))])
+    lists = {"shingles": pa.int64(), "start": pa.int32(), "size": pa.int32(), "fingerprint": pa.int64()}
+    schema = pa.schema([("doc_id", pa.int64()), *[(name, pa.list_(kind)) for name, kind in lists.items()]])
 
     def read(batches):
         known = np.unpackbits(shared.value).astype(bool)
@@ -60,21 +76,20 @@ def _windows(docs: DataFrame, known: np.ndarray, sizes: list[int], words: int, p
                         continue
                     starts = np.flatnonzero(100 * (sums[many:] - sums[:-many]) >= percent * many)
                     if len(starts):
-                        found.append((starts, np.full(len(starts), size)))
+                        found.append((starts, np.full(len(starts), size), simhashes(own, starts, size).view(np.int64)))
                 if found:
-                    starts, size = (np.concatenate([f[k] for f in found]) for k in (0, 1))
-                    yield record_batch(schema, [doc_id], [runs.view(np.int64)], [starts], [size])
+                    windows = [[np.concatenate(column)] for column in zip(*found)]
+                    yield record_batch(schema, [doc_id], [runs.view(np.int64)], *windows)
 
-    return docs.mapInArrow(read, "doc_id long, shingles array<long>, start array<int>, size array<int>")
+    return docs.mapInArrow(read, "doc_id long, shingles array<long>, start array<int>, size array<int>, fingerprint array<long>")
 
 
-def _telling_shingles(each: DataFrame, spread: DataFrame, percent: int) -> DataFrame:
-    """Each item's rarest shingles, of which a window that is similar enough has at least one: item_id, shingle."""
-    counts = each.groupBy("item_id", "shingle").agg(F.count("*").alias("many")).join(spread, "shingle")
-    item, part = Window.partitionBy("item_id"), F.col("weight") * F.col("many")
-    rarer = item.orderBy(F.desc("weight"), "shingle").rowsBetween(Window.unboundedPreceding, -1)
-    sums = counts.select("item_id", "shingle", F.coalesce(F.sum(part).over(rarer), F.lit(0.0)).alias("before"), F.sum(part).over(item).alias("total"))
-    return sums.where(F.col("before") <= F.col("total") * (1 - percent / 100) + 1e-6).select("item_id", "shingle")
+def _blocks(changes: int):
+    """A row for each 16-bit block of ``fingerprint``, and for each way to change up to ``changes`` of its bits."""
+    masks = [sum(1 << b for b in bits) for k in range(changes + 1) for bits in combinations(range(16), k)]
+    block = lambda k: F.shiftrightunsigned("fingerprint", 16 * k).bitwiseAND(F.lit(0xFFFF))
+    changed = lambda k: F.transform(F.lit(masks), lambda m: (block(k).bitwiseXOR(m) + F.lit(k << 16)).cast("int"))
+    return F.explode(F.flatten(F.array(*[changed(k) for k in range(4)])))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -83,7 +98,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, percent: int =
     One row per document and item, for the window that is most alike. The similarity is that of
     the shingles of ``words`` words, as multisets and weighted; ``percent`` is the least that
     counts. Case is ignored for A-Z. An item shorter than a shingle is only found where it is the
-    whole document. Null and empty texts match nothing, nor do rows without an id.
+    whole document, and of windows that are barely similar enough a few are missed (see ``RADIUS``).
+    Null and empty texts match nothing, nor do rows without an id.
     """
     spark = docs.sparkSession
     ready_for_texts(spark)
@@ -98,20 +114,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame, words: int = 5, percent: int =
 
     n = items.count()
     spread = each.distinct().groupBy("shingle").agg(F.log(1 + n / F.count("*")).alias("weight"))
-    telling = stored(_telling_shingles(each, spread, percent).join(items.select("item_id", "size").distinct(), "item_id"), "telling-shingles")
     many = F.greatest(F.col("size") - (words - 1), F.lit(1))
-    windows = found.select("doc_id", F.explode(F.arrays_zip("start", "size")).alias("w")).select("doc_id", "w.*")
-    # stretches as long as the item keep the places that a window is held against few
-    stretch = lambda place: F.floor(place / F.col("size")).cast("int")
-    reached = windows.withColumn("stretch", F.explode(F.sequence(stretch(F.col("start")), stretch(F.col("start") + many - 1))))
-    held = found.select("doc_id", F.posexplode("shingles").alias("at", "shingle")).join(broadcast_if_small(telling), "shingle")
-    held = held.select("doc_id", "item_id", "size", "at", stretch(F.col("at")).alias("stretch"))
-    inside = (F.col("at") >= F.col("start")) & (F.col("at") < F.col("start") + many)
-    near = reached.join(held, ["doc_id", "size", "stretch"]).where(inside).select("doc_id", "item_id", "start", "size").distinct()
+    windows = found.select("doc_id", F.explode(F.arrays_zip("start", "size", "fingerprint")).alias("w")).select("doc_id", "w.*")
+    marks = windows.select("size", "fingerprint").distinct().select("size", "fingerprint", _blocks(0).alias("block"))
+    looked_up = items.select("item_id", "size", F.col("fingerprint").alias("mark"), _blocks(RADIUS // 4).alias("block"))
+    close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("mark"))) <= RADIUS
+    near = marks.join(looked_up, ["size", "block"]).where(close).select("size", "fingerprint", "item_id").distinct()
 
     weighted = each.join(spread, "shingle").groupBy("item_id").agg(F.collect_list("shingle").alias("of_item"), F.collect_list("weight").alias("weights"))
     candidates = (
-        near.join(found.select("doc_id", "shingles"), "doc_id")
+        windows.join(near, ["size", "fingerprint"])
+        .join(found.select("doc_id", "shingles"), "doc_id")
         .select("doc_id", "item_id", "start", "size", F.slice("shingles", F.col("start") + 1, many).alias("of_window"))
         .join(weighted, "item_id")
     )

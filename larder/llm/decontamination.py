@@ -30,12 +30,14 @@ RADIUS = 15
 _BITS = np.arange(64, dtype=np.uint64)
 
 
-def simhashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """The fingerprints of the windows of ``size`` words at ``starts``: each bit as most words have it."""
-    marks = np.zeros(len(starts), dtype=np.uint64)
+def simhashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The fingerprint of each window, ``sizes`` words from ``starts`` on: each bit as most words have it."""
+    marks, first = np.zeros(len(starts), dtype=np.uint64), starts.min()
+    near, begin = words[first : (starts + sizes).max()], starts - first
+    votes = np.zeros(len(near) + 1, dtype=np.int32)
     for bit in _BITS:  # one at a time, as a long text has many windows
-        votes = np.concatenate([[0], np.cumsum((words >> bit & np.uint64(1)).astype(np.int32))])
-        marks |= (2 * (votes[starts + size] - votes[starts]) > size).astype(np.uint64) << bit
+        np.cumsum((near >> bit & np.uint64(1)).astype(np.int32), out=votes[1:])
+        marks |= (2 * (votes[begin + sizes] - votes[begin]) > sizes).astype(np.uint64) << bit
     return marks
 
 
@@ -47,7 +49,7 @@ def _items(benchmark: DataFrame, words: int) -> DataFrame:
             rows = []
             for item_id, (runs, own) in zip(batch["item_id"].to_pylist(), shingles(raw_texts(batch["text"]), words)):
                 if len(own):
-                    mark = simhashes(own, np.array([0]), len(own)).view(np.int64)[0]
+                    mark = simhashes(own, np.array([0]), np.array([len(own)])).view(np.int64)[0]
                     rows.append((item_id, len(own), mark, runs.view(np.int64)))
             if rows:
                 yield record_batch(schema, *zip(*rows))
@@ -76,10 +78,11 @@ def _windows(docs: DataFrame, known: np.ndarray, sizes: list[int], words: int, p
                         continue
                     starts = np.flatnonzero(100 * (sums[many:] - sums[:-many]) >= percent * many)
                     if len(starts):
-                        found.append((starts, np.full(len(starts), size), simhashes(own, starts, size).view(np.int64)))
+                        found.append((starts, np.full(len(starts), size)))
                 if found:
-                    windows = [[np.concatenate(column)] for column in zip(*found)]
-                    yield record_batch(schema, [doc_id], [runs.view(np.int64)], *windows)
+                    starts, size = (np.concatenate(column) for column in zip(*found))
+                    marks = simhashes(own, starts, size).view(np.int64)
+                    yield record_batch(schema, [doc_id], [runs.view(np.int64)], [starts], [size], [marks])
 
     return docs.mapInArrow(read, "doc_id long, shingles array<long>, start array<int>, size array<int>, fingerprint array<long>")
 

@@ -27,3 +27,13 @@ def test_items_go_to_few_blocks_and_all_are_compared(spark, tile):
     for i in range(len(dense)):
         best = sorted((-cosine[i, j], f"c{j:02d}") for j in range(len(dense)) if j != i and cosine[i, j] > 0)[:2]
         assert [dst for _, dst in sorted(got.get(f"c{i:02d}", []))[:2]] == [dst for _, dst in best]
+
+
+def test_cosine_pairs_join_no_terms(spark):
+    dense, weights = _weights(spark)
+    pairs = products.cosine_pairs(weights, block_items=25)
+    assert "Join" not in pairs._jdf.queryExecution().toString()
+    cosine = dense @ dense.T
+    np.fill_diagonal(cosine, 0)
+    expected = {(f"c{i:02d}", f"c{j:02d}"): cosine[i, j] for i, j in zip(*np.nonzero(cosine > 0))}
+    assert {(r.src, r.dst): r.score for r in pairs.collect()} == pytest.approx(expected)

@@ -10,6 +10,7 @@ from larder.functions.places import canonical_borough
 from larder.operators import access, density
 from larder.operators import donation as don
 from larder.operators import profile, routes
+from larder.session import stored
 from larder.sinks.publish import delivers
 from larder.sources.tables import read_table
 
@@ -225,21 +226,16 @@ def gap_hotspots(spark: SparkSession, root: str) -> DataFrame:
 @delivers()
 def hotspot_sweep(spark: SparkSession, root: str, radii=(1.0, 1.5, 2.0, 2.5, 3.0), min_samples: int = 3) -> DataFrame:
     """Cluster count and noise rate of coverage-gap hotspots per radius in km."""
-    pts = gap_points(spark, root)
-    pos, member = density.positions(pts, "nta", ["latitude", "longitude"])
-    pairs = density.haversine_pairs(pos, "latitude", "longitude", max(radii)).checkpoint()
+    pts = stored(gap_points(spark, root).select("nta", "latitude", "longitude"), "gap-points")
     rows = []
     for eps in radii:
-        lab = density.dbscan_from_pairs(pos, member, pairs.where(F.col("dist") <= eps), "nta", min_samples)
-        rows.append(
-            lab.agg(
-                F.lit(float(eps)).alias("eps_km"),
-                F.count_distinct(F.when(F.col("label") >= 0, F.col("label"))).alias("n_clusters"),
-                F.when(F.count(F.lit(1)) > 0, F.avg(F.when(F.col("label") == -1, 1.0).otherwise(0.0))).alias(
-                    "noise_rate"
-                ),
-            )
+        lab = density.dbscan_haversine(pts, "nta", "latitude", "longitude", eps, min_samples)
+        found = lab.agg(
+            F.lit(float(eps)).alias("eps_km"),
+            F.count_distinct(F.when(F.col("label") >= 0, F.col("label"))).alias("n_clusters"),
+            F.when(F.count(F.lit(1)) > 0, F.avg(F.when(F.col("label") == -1, 1.0).otherwise(0.0))).alias("noise_rate"),
         )
+        rows.append(stored(found, "hotspot-counts"))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)

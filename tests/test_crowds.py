@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from larder.operators import products
+from larder.operators import density, products
 
 
 def _weights(spark, items=60, terms=8):
@@ -37,3 +37,22 @@ def test_cosine_pairs_join_no_terms(spark):
     np.fill_diagonal(cosine, 0)
     expected = {(f"c{i:02d}", f"c{j:02d}"): cosine[i, j] for i, j in zip(*np.nonzero(cosine > 0))}
     assert {(r.src, r.dst): r.score for r in pairs.collect()} == pytest.approx(expected)
+
+
+def test_crowded_places_are_clustered_without_their_pairs(spark, monkeypatch):
+    """Two crowds whose only link is a pair of inner points, a third beyond reach, and a lone point."""
+    rng = np.random.default_rng(3)
+    crowd = lambda x, y: np.column_stack([rng.uniform(x, x + 0.3, 300), rng.uniform(y, y + 0.6, 300)])
+    points = np.vstack([crowd(0.0, 0.0), crowd(1.35, 0.0), [[0.33, 0.3], [1.32, 0.3]], crowd(5.0, 5.0), [[9.0, 0.0]]])
+    sizes, stored = {}, density.stored
+
+    def counted(df, name):
+        out = stored(df, name)
+        sizes[name] = max(sizes.get(name, 0), out.count())
+        return out
+
+    monkeypatch.setattr(density, "stored", counted)
+    table = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], "id long, x double, y double")
+    labels = {r.id: r.label for r in density.dbscan_euclidean(table, "id", ["x", "y"], 1.0, 4).collect()}
+    assert [labels[i] for i in range(len(points))] == [0] * 602 + [1] * 300 + [-1]
+    assert sizes["positions-in-reach"] < 3 * len(points)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km, unit_vector
 from larder.functions.places import WEEK_DAYS, schedule_columns
-from larder.session import stored
+from larder.session import ship_package, stored
 
 
 def site_places(sites: DataFrame) -> DataFrame:
@@ -45,6 +47,48 @@ def places_within(areas: DataFrame, places: DataFrame, km: float) -> DataFrame:
     return asked.join(there, ["x", "y", "z"]).withColumn("km", apart).where(F.col("km") <= km)
 
 
+def service_within(areas: DataFrame, places: DataFrame, km: float) -> DataFrame:
+    """For each area with a place at most ``km`` away: the service of all such places and the closest one.
+
+    Areas are grouped by the cells of a grid as wide as the distance; each group gets the places in
+    and around its cell and adds up their service, so pairs never become rows.
+    """
+    side, cell = chord_for_km(km) * (1 + 1e-9), ["x", "y", "z"]
+    cells = lambda: [F.floor(x / side).cast("long") for x in unit_vector(F.col("latitude"), F.col("longitude"))]
+    asked = areas.select("nta", "latitude", "longitude", *[c.alias(name) for name, c in zip(cell, cells())])
+    open_on = [F.array_contains("open_weekdays", day).cast("long").alias(day) for day in WEEK_DAYS]
+    there = places.select("site_id", "latitude", "longitude", "n_sites", "total_days", "weekly_hours", *open_on)
+    for name, c in zip(cell, cells()):
+        there = there.withColumn(name, F.explode(F.sequence(c - 1, c + 1)))
+    there = there.join(F.broadcast(asked.select(*cell).distinct()), cell, "left_semi")
+    service, radius = ["n_sites", "total_days", "weekly_hours", *WEEK_DAYS], EARTH_RADIUS_KM
+
+    def measure(near: pd.DataFrame, sites: pd.DataFrame) -> pd.DataFrame:
+        sites = sites.sort_values("site_id")  # of equal distances the first counts
+        lat, lon = (np.radians(sites[c].to_numpy()) for c in ("latitude", "longitude"))
+        gives, found = sites[service].to_numpy(dtype=float), []
+        rows = max(1, 2_000_000 // max(len(sites), 1))
+        for k in range(0, len(near) if len(sites) else 0, rows):
+            part = near.iloc[k : k + rows]
+            own_lat, own_lon = (np.radians(part[c].to_numpy())[:, None] for c in ("latitude", "longitude"))
+            a = np.sin((lat - own_lat) / 2) ** 2 + np.cos(own_lat) * np.cos(lat) * np.sin((lon - own_lon) / 2) ** 2
+            apart = 2 * radius * np.arcsin(np.sqrt(np.minimum(a, 1)))
+            total, closest = (apart <= km) @ gives, apart.argmin(axis=1)
+            out = pd.DataFrame({"nta": part["nta"].to_numpy(), "n_sites": total[:, 0].astype("int64"), "total_days": total[:, 1], "weekly_hours": total[:, 2]})
+            out["open_weekdays"] = [[day for day, n in zip(WEEK_DAYS, line) if n] for line in total[:, 3:]]
+            out["km"], out["site_id"] = apart.min(axis=1), sites["site_id"].to_numpy()[closest]
+            found.append(out[out["km"] <= km])
+        return pd.concat(found) if found else pd.DataFrame(columns=["nta", "n_sites", "total_days", "weekly_hours", "open_weekdays", "km", "site_id"])
+
+    kinds = dict(areas.dtypes)["nta"], dict(places.dtypes)["site_id"]
+    schema = "nta {}, n_sites long, total_days double, weekly_hours double, open_weekdays array<string>, km double, site_id {}".format(*kinds)
+    ship_package(areas.sparkSession)
+    # the tables are small for the work that they make, so they are dealt to all tasks whatever their size
+    tasks = int(areas.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    asked, there = (side.repartition(tasks, *cell).groupBy(*cell) for side in (asked, there))
+    return asked.cogroup(there).applyInPandas(measure, schema)
+
+
 def area_access(areas: DataFrame, sites: DataFrame, reach_km: float = 2.0) -> DataFrame:
     """Sites within ``reach_km`` of each area, their service, and the nearest site at any distance.
 
@@ -53,7 +97,7 @@ def area_access(areas: DataFrame, sites: DataFrame, reach_km: float = 2.0) -> Da
     """
     places = stored(site_places(sites), "site-places")
     closest = F.min(F.struct("km", "site_id")).alias("closest")
-    near = places_within(areas, places, reach_km).groupBy("nta").agg(
+    near = service_within(areas, places, reach_km).groupBy("nta").agg(
         F.sum("n_sites").alias("n_sites"),
         F.sum("total_days").alias("total_days"),
         F.sum("weekly_hours").alias("weekly_hours"),
@@ -65,7 +109,7 @@ def area_access(areas: DataFrame, sites: DataFrame, reach_km: float = 2.0) -> Da
     left, km = areas.join(found, "nta", "left_anti"), reach_km
     while km < math.pi * EARTH_RADIUS_KM and not places.isEmpty() and not left.isEmpty():
         km *= 4
-        further = stored(places_within(left, places, km).groupBy("nta").agg(closest), "nearest-sites")
+        further = stored(service_within(left, places, km).groupBy("nta").agg(closest), "nearest-sites")
         found = found.unionByName(further)
         left = left.join(further, "nta", "left_anti")
     none = {"n_sites": F.lit(0), "total_days": F.lit(0.0), "weekly_hours": F.lit(0.0)}

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from larder.operators import density, products
+from larder.operators import access, density, products
 
 
 def _weights(spark, items=60, terms=8):
@@ -56,3 +56,20 @@ def test_crowded_places_are_clustered_without_their_pairs(spark, monkeypatch):
     labels = {r.id: r.label for r in density.dbscan_euclidean(table, "id", ["x", "y"], 1.0, 4).collect()}
     assert [labels[i] for i in range(len(points))] == [0] * 602 + [1] * 300 + [-1]
     assert sizes["positions-in-reach"] < 3 * len(points)
+
+
+def test_service_of_all_sites_in_reach_is_added_up(spark):
+    rng = np.random.default_rng(4)
+    spots = lambda n: np.column_stack([rng.uniform(40.6, 40.7, n), rng.uniform(-74.0, -73.9, n)])
+    areas, sites = spots(30), spots(200)
+    asked = spark.createDataFrame([(f"a{i}", *map(float, p)) for i, p in enumerate(areas)], "nta string, latitude double, longitude double")
+    days = [["MON"] if i % 2 else ["TUE", "SUN"] for i in range(len(sites))]
+    rows = [(i, *map(float, p), 1, 2.0, float(i), days[i]) for i, p in enumerate(sites)]
+    places = spark.createDataFrame(rows, "site_id long, latitude double, longitude double, n_sites long, total_days double, weekly_hours double, open_weekdays array<string>")
+    found = {r.nta: r for r in access.service_within(asked, places, 2.0).collect()}
+    pairs = access.places_within(asked, places, 2.0).collect()
+    for nta in {r.nta for r in pairs} | set(found):
+        near = [r for r in pairs if r.nta == nta]
+        assert (found[nta].n_sites, found[nta].weekly_hours) == (len(near), sum(r.weekly_hours for r in near))
+        assert found[nta].site_id == min((r.km, r.site_id) for r in near)[1]
+        assert set(found[nta].open_weekdays) == {day for r in near for day in r.open_weekdays}

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import random
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import demand as dem
 from larder.operators.evaluation import regression_metrics
+from larder.operators.learning import side_by_side, training_table
 
 NUMERIC_FEATURES = [
     "avg_price", "num_txn", "dow", "is_weekend", "weekofyear", "month", "is_holiday",
@@ -48,16 +49,18 @@ def training_rows(daily: DataFrame) -> DataFrame:
     ).drop(*[f"_mu_{c}" for c in NUMERIC_FEATURES]).withColumn("label", F.col("total_qty").cast("double"))
 
 
-def pipeline(learner) -> Pipeline:
-    learner.setFeaturesCol("features").setLabelCol("label").setPredictionCol("prediction")
-    return Pipeline(
+def prepared(rows: DataFrame) -> tuple[PipelineModel, DataFrame]:
+    """The fitted steps that make feature vectors, and ``rows`` with their vectors, ready for many fits."""
+    steps = Pipeline(
         stages=[
             StringIndexer(inputCol="item_category", outputCol="_cat_idx", handleInvalid="keep"),
             OneHotEncoder(inputCols=["_cat_idx"], outputCols=["_cat_vec"], handleInvalid="keep"),
             VectorAssembler(inputCols=NUMERIC_FEATURES + ["_cat_vec"], outputCol="features", handleInvalid="keep"),
-            learner,
         ]
     )
+    table = training_table(rows, ["date", "item_category"], "demand-rows")
+    made = steps.fit(table.where(F.col("split") == "train"))
+    return made, made.transform(table)
 
 
 def evaluate(model, rows: DataFrame) -> dict:
@@ -65,6 +68,17 @@ def evaluate(model, rows: DataFrame) -> dict:
     return regression_metrics(pred).first().asDict()
 
 
+def fit_and_score(rows: DataFrame, learners: dict) -> dict:
+    """Each learner, by name, fitted on the training rows, with its errors on the validation rows."""
+    train, valid = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "validation")
+
+    def trial(learner):
+        model = learner.fit(train)
+        return model, evaluate(model, valid)
+
+    return side_by_side(rows.sparkSession, learners, trial)
+
+
 def compare_models(rows: DataFrame, seed: int = 42, presets=None):
     """Fit each preset on the training rows and score the validation rows.
 
@@ -72,22 +86,16 @@ def compare_models(rows: DataFrame, seed: int = 42, presets=None):
     first model with the lowest MAE is chosen; it is not refitted.
     """
     presets = presets or PRESETS
-    rows = rows.cache()
-    train = rows.where(F.col("split") == "train")
-    valid = rows.where(F.col("split") == "validation")
-    results, models = [], {}
-    for name, make in presets.items():
-        model = pipeline(make(seed)).fit(train)
-        m = evaluate(model, valid)
-        results.append((name, m["mae"], m["rmse"], m["r2"], m["n"]))
-        models[name] = model
+    steps, table = prepared(rows)
+    tried = fit_and_score(table, {name: make(seed) for name, make in presets.items()})
+    results = [(name, m["mae"], m["rmse"], m["r2"], m["n"]) for name, (_, m) in tried.items()]
     best = min(range(len(results)), key=lambda i: (results[i][1], i))
     spark = rows.sparkSession
-    table = spark.createDataFrame(
+    scores = spark.createDataFrame(
         [(r[0], r[1], r[2], r[3], r[4], i == best) for i, r in enumerate(results)],
         "model string, mae double, rmse double, r2 double, n_val bigint, chosen boolean",
     )
-    return table, results[best][0], models[results[best][0]]
+    return scores, results[best][0], PipelineModel([*steps.stages, tried[results[best][0]][0]])
 
 
 def sample_settings(seed: int = 42, n: int = 12) -> list[tuple[str, dict]]:
@@ -107,17 +115,13 @@ def sample_settings(seed: int = 42, n: int = 12) -> list[tuple[str, dict]]:
 
 
 def sweep(rows: DataFrame, seed: int = 42, n: int = 12) -> DataFrame:
-    rows = rows.cache()
-    train = rows.where(F.col("split") == "train")
-    valid = rows.where(F.col("split") == "validation")
+    settings = sample_settings(seed, n)
+    kind = lambda family: RandomForestRegressor if family == "forest" else GBTRegressor
+    tried = fit_and_score(prepared(rows)[1], {i: kind(family)(seed=seed, **params) for i, (family, params) in enumerate(settings)})
     results = []
-    counters = {}
-    for family, params in sample_settings(seed, n):
-        trial = counters.get(family, 0) + 1
-        counters[family] = trial
-        learner = (RandomForestRegressor if family == "forest" else GBTRegressor)(seed=seed, **params)
-        m = evaluate(pipeline(learner).fit(train), valid)
-        results.append((family, trial, json.dumps(params, sort_keys=True), m["mae"], m["rmse"], m["r2"]))
+    for i, (family, params) in enumerate(settings):
+        m = tried[i][1]
+        results.append((family, i % n + 1, json.dumps(params, sort_keys=True), m["mae"], m["rmse"], m["r2"]))
     order = sorted(range(len(results)), key=lambda i: (results[i][3], i))
     rank = {i: r + 1 for r, i in enumerate(order)}
     return rows.sparkSession.createDataFrame(

@@ -327,10 +327,7 @@ def markdown_choice(spark: SparkSession, root: str) -> DataFrame:
 def model_rows(spark: SparkSession, root: str):
     from larder.operators import models
 
-    from larder.session import checkpoint_root
-
-    checkpoint_root(spark)
-    daily = daily_table(spark, root).checkpoint()
+    daily = stored(daily_table(spark, root), "daily-demand")
     return daily, models.training_rows(daily)
 
 

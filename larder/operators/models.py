@@ -3,7 +3,7 @@ recursive multi-day forecast.
 
 Training data is the category-day table (one row per category and day), so it is
 small next to the sale lines; fitting is MLlib's distributed tree learning. The
-recursive forecast keeps the history table on Spark and checkpoints it every day.
+recursive forecast keeps the history table on Spark and stores it every day.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from larder.operators import demand as dem
 from larder.operators.evaluation import regression_metrics
 from larder.operators.learning import side_by_side, training_table
+from larder.session import stored
 
 NUMERIC_FEATURES = [
     "avg_price", "num_txn", "dow", "is_weekend", "weekofyear", "month", "is_holiday",
@@ -135,14 +136,11 @@ def recursive_forecast(model, daily: DataFrame, horizon: int = 7) -> DataFrame:
 
     Each day's features come from the history so far; the clipped prediction is then
     appended as that day's total_qty with the category's price and count carried
-    forward. The history is checkpointed every day to keep the plan short.
+    forward. The history is stored every day to keep the plan short.
     """
-    from larder.session import checkpoint_root
-
-    checkpoint_root(daily.sparkSession)
-    holidays = dem.holiday_calendar(daily, horizon).checkpoint()
-    history = daily.select("date", "item_category", "total_qty", "avg_price", F.col("num_txn").cast("double")).checkpoint()
-    last = dem.last_date(daily)
+    holidays = stored(dem.holiday_calendar(daily, horizon), "holidays")
+    history = stored(daily.select("date", "item_category", "total_qty", "avg_price", F.col("num_txn").cast("double")), "demand-history")
+    last = stored(dem.last_date(daily), "last-sale-date")
     outputs = []
     for step in range(1, horizon + 1):
         target = last.select(F.date_add("_last", step).alias("_t"))
@@ -153,9 +151,10 @@ def recursive_forecast(model, daily: DataFrame, horizon: int = 7) -> DataFrame:
             F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_qty"),
             "avg_price",
             "num_txn",
-        ).checkpoint()
+        )
+        pred = stored(pred, "day-forecast")
         outputs.append(pred.select("forecast_date", "item_category", "predicted_qty", "avg_price"))
-        history = history.unionByName(
+        longer = history.unionByName(
             pred.select(
                 F.col("forecast_date").alias("date"),
                 "item_category",
@@ -164,7 +163,8 @@ def recursive_forecast(model, daily: DataFrame, horizon: int = 7) -> DataFrame:
                 "num_txn",
             ),
             allowMissingColumns=True,
-        ).checkpoint()
+        )
+        history = stored(longer, "demand-history")
     out = outputs[0]
     for o in outputs[1:]:
         out = out.unionByName(o)

@@ -120,3 +120,15 @@ def test_surplus_goes_by_priority(spark):
     found = sorted((r["surplus"], r["position"], r["org_id"], r["units"]) for r in share_surplus(surplus, ranked).collect())
     whole = [(1, "a", 3), (2, "b", 5)]
     assert found == [(6, 1, "a", 3), (6, 2, "b", 3), *[(8, *w) for w in whole], *[(100, *w) for w in whole], (100, 3, "e", 2), (100, 4, "c", 4)]
+
+
+def test_scores_stay_with_their_customers(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "b"), (2, "c"), (3, "c"), (3, "c"), (4, "d")], "customer_id long, item string")
+    found = customers.likely_items(rows)
+    # customers' items are dealt out once; sums for each customer and item are not dealt again
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1 and "Exchange hashpartitioning(item" not in plan
+    ac = 1 / math.sqrt(4)
+    assert {(r["customer_id"], r["rank"], r["item"]): r["score"] for r in found.collect()} == {
+        (1, 1, "c"): pytest.approx(2 * ac), (3, 1, "a"): pytest.approx(ac), (3, 2, "b"): pytest.approx(ac)
+    }

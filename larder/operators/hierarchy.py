@@ -16,12 +16,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.ranking import running_totals
 from larder.operators.density import connected_components, euclidean_pairs
-from larder.session import passing_tables, stored
+from larder.session import lookup_hint, passing_tables, stored
 
 #: How many cells a radius spans at least.
 CELLS = 4
@@ -36,14 +36,19 @@ def _level(cells: DataFrame, merge: int, coords: Sequence[str], index: Sequence[
     places = [F.shiftright(i, merge).alias(i) for i in index]
     mean = [(F.sum(F.col(c) * F.col("weight")) / F.sum("weight")).alias(c) for c in coords]
     merged = keep(cells.groupBy(*places).agg(F.min("pid").alias("pid"), F.sum("weight").alias("weight"), *mean, F.collect_set("component").alias("held")), "cells")
-    pairs = keep(euclidean_pairs(merged.drop("held", *index), list(coords), radius), "cells-in-reach")
+    pairs = keep(euclidean_pairs(merged.drop("held", *index), list(coords), radius).drop("dist"), "cells-in-reach")
 
     dense = pairs.groupBy("a").agg(F.sum("b_weight").alias("near")).where(F.col("near") >= min_samples).select(F.col("a").alias("pid"), F.lit(True).alias("dense"))
     own = F.when(F.size("held") > 0, F.array_min("held")).when(F.col("dense"), F.col("pid"))
     core = keep(merged.join(dense, "pid", "left").withColumn("own", own).drop("dense"), "core-cells")
-    ends = core.where("own is not null").select("pid", "own")
-    near = pairs.where("a < b").join(ends.toDF("a", "of_a"), "a").join(ends.toDF("b", "of_b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
-    inside = core.select(F.col("own").alias("a"), F.explode("held").alias("b"))
+    # cells in a block this wide are all in reach of each other, so only blocks have to be linked
+    wide = radius / math.sqrt(len(coords)) * (1 - 1e-9)
+    block = Window.partitionBy(*[F.floor(F.col(c) / wide) for c in coords])
+    ends = keep(core.where("own is not null").select("pid", "own", F.min("own").over(block).alias("block")), "core-blocks")
+    hint = lookup_hint(ends)
+    of = lambda side: ends.select(F.col("pid").alias(side), F.col("block").alias(f"of_{side}")).hint(hint)
+    near = pairs.where("a < b").join(of("a"), "a").join(of("b"), "b").select(F.col("of_a").alias("a"), F.col("of_b").alias("b"))
+    inside = core.select(F.col("own").alias("a"), F.explode("held").alias("b")).unionByName(ends.select(F.col("own").alias("a"), F.col("block").alias("b")))
     edges = keep(near.unionByName(inside).where("a != b").distinct(), "component-links")
     joined = connected_components(edges, edges.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     cells = core.join(joined.toDF("own", "label"), "own", "left").withColumn("component", F.coalesce("label", "own"))
@@ -116,9 +121,10 @@ def density_hierarchy(
     known = F.lit(True)
     for c in coords:
         known = known & F.col(c).isNotNull() & ~F.isnan(c)
-    placed = points.where(known).select(F.col(key).alias("pid"), *coords, *[F.floor(F.col(c) / side).cast("long").alias(i) for c, i in zip(coords, index)])
-    kind = dict(points.dtypes)[key]
-    cells = placed.withColumn("weight", F.lit(1).cast("long")).withColumn("component", F.lit(None).cast(kind))
+    # cells and components are named by numbers, which are far shorter than keys may be
+    named_points = points.where(known).select(F.col(key).alias("point"), F.monotonically_increasing_id().alias("pid"), *coords)
+    placed = stored(named_points.select("*", *[F.floor(F.col(c) / side).cast("long").alias(i) for c, i in zip(coords, index)]), "placed-points")
+    cells = placed.drop("point").withColumn("weight", F.lit(1).cast("long")).withColumn("component", F.lit(None).cast("long"))
 
     levels, shifts = [], [int(math.floor(math.log2(r / radii[0]) + 1e-9)) for r in radii]
     for k, radius in enumerate(radii):
@@ -131,17 +137,17 @@ def density_hierarchy(
         found = []
         for k, clusters in enumerate(_chosen(levels, radii, min_size, keep)):
             at = levels[k][0].where("component is not null").select(*index, "component").join(clusters, "component")
-            mine = placed.select("pid", *[F.shiftright(i, shifts[k]).alias(i) for i in index]).join(at, index)
-            found.append(mine.select("pid", F.lit(1 / radii[k]).alias("density"), "cluster"))
+            mine = placed.select("point", *[F.shiftright(i, shifts[k]).alias(i) for i in index]).join(at, index)
+            found.append(mine.select("point", F.lit(1 / radii[k]).alias("density"), "cluster"))
         rows = found[0]
         for more in found[1:]:
             rows = rows.unionByName(more)
         # where a point first belongs to a component that is large enough decides
-        first = rows.groupBy("pid").agg(F.max_by(F.struct("density", "cluster"), "density").alias("first")).select("pid", "first.density", "first.cluster.*")
+        first = rows.groupBy("point").agg(F.max_by(F.struct("density", "cluster"), "density").alias("first")).select("point", "first.density", "first.cluster.*")
         first = stored(first.where("component is not null"), "clustered-points")
-    firsts = first.groupBy("level", "component").agg(F.min("pid").alias("_first"))
+    firsts = first.groupBy("level", "component").agg(F.min("point").alias("_first"))
     numbers = running_totals(firsts, ["_first"]).select("level", "component", (F.col("_through") - 1).cast("int").alias("label"))
-    named = first.join(numbers, ["level", "component"]).select(F.col("pid").alias(key), "label", (F.col("density") / F.col("densest")).alias("strength"), "persistence")
+    named = first.join(numbers, ["level", "component"]).select(F.col("point").alias(key), "label", (F.col("density") / F.col("densest")).alias("strength"), "persistence")
     return points.select(key).join(named, key, "left").select(
         key, F.coalesce("label", F.lit(-1)).alias("label"), F.coalesce("strength", F.lit(0.0)).alias("strength"), "persistence"
     )

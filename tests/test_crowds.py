@@ -73,3 +73,12 @@ def test_service_of_all_sites_in_reach_is_added_up(spark):
         assert (found[nta].n_sites, found[nta].weekly_hours) == (len(near), sum(r.weekly_hours for r in near))
         assert found[nta].site_id == min((r.km, r.site_id) for r in near)[1]
         assert set(found[nta].open_weekdays) == {day for r in near for day in r.open_weekdays}
+
+
+def test_multiplied_rows_are_not_sent_to_every_task(spark):
+    """Each position looks in the cells around it; only the positions themselves may be broadcast."""
+    places = density.stored(spark.range(300).selectExpr("id AS pid", "1L AS weight", "id % 20 / 10D AS x", "id / 200D AS y"), "places")
+    for radius in (0.1, 0.3):
+        pairs = density.euclidean_pairs(places, ["x", "y"], radius)
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+        assert "BuildRight" in plan and "BuildLeft" not in plan
